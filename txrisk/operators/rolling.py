@@ -363,3 +363,32 @@ def distinct_in_window(
                              (F.col("_run") + F.col("_off")).cast("long").alias(out))
     timed = _null_safe_join(timed, counted, [row_id])
     return timed.unionByName(untimed)
+
+
+def last_matching_before(
+    df: DataFrame,
+    key: str,
+    ts: str,
+    tie: str,
+    flag: Column,
+    payload: Sequence[str],
+    out: str,
+    method: str = "bucketed",
+) -> DataFrame:
+    """Add struct ``out``: ``payload`` of the latest earlier same-``key`` row in
+    (``ts``, ``tie``) order for which ``flag`` holds (NULL if none). ``ts`` must
+    be non-NULL on every row."""
+    item = F.when(flag, F.struct(*[F.col(c) for c in payload]))
+    if method == "native":
+        w = (Window.partitionBy(key).orderBy(ts, tie)
+             .rowsBetween(Window.unboundedPreceding, -1))
+        return df.withColumn(out, F.last(item, ignorenulls=True).over(w))
+    df = df.withColumn("_g", F.floor(F.unix_seconds(F.col(ts)) / HOUR))
+    inner = Window.partitionBy(key, "_g").orderBy(ts, tie).rowsBetween(Window.unboundedPreceding, -1)
+    hours = df.groupBy(key, "_g").agg(
+        F.max_by(item, F.when(flag, F.struct(F.col(ts), F.col(tie)))).alias("_last"))
+    hw = Window.partitionBy(key).orderBy("_g").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select(key, "_g", F.last("_last", ignorenulls=True).over(hw).alias("_before"))
+    df = _null_safe_join(df, hours, [key, "_g"])
+    return (df.withColumn(out, F.coalesce(F.last(item, ignorenulls=True).over(inner), F.col("_before")))
+            .drop("_g", "_before"))

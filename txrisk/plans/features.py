@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.functions import calendar
+from txrisk.functions import calendar, rules
 from txrisk.operators import features, rolling
 from txrisk.operators.dedup import dedup_latest_transactions
 from txrisk.session import table
@@ -83,3 +83,84 @@ def lookback_windows_query(spark: SparkSession, folder: str, method: str = "buck
         F.struct(F.lit(w).alias("window_s"), F.col(f"c{w}").alias("tx_count"),
                  F.col(f"m{w}").alias("avg_amount"))
         for w in LOOKBACKS])))
+
+
+def distinct_merchants_query(spark: SparkSession, folder: str, method: str = "bucketed") -> DataFrame:
+    """Per transaction: distinct merchants the user paid at in the trailing 7 days."""
+    df = _with_seconds(latest_transactions(spark, folder)).select(
+        "transaction_id", "user_id", "merchant_id", "unix_timestamp")
+    out = rolling.distinct_in_window(df, "user_id", "merchant_id", "unix_timestamp", "transaction_id",
+                                     features.WEEK, "distinct_merchants_7d", method)
+    return out.select("transaction_id", "user_id",
+                      F.coalesce("distinct_merchants_7d", F.lit(0)).cast("long").alias("distinct_merchants_7d"))
+
+
+def card_velocity_query(spark: SparkSession, folder: str, method: str = "bucketed") -> DataFrame:
+    """Per transaction: seconds since the previous use of the same card and its
+    velocity band; a NULL card has no history."""
+    df = _with_seconds(latest_transactions(spark, folder)).select(
+        "transaction_id", "card_number_hash", "unix_timestamp")
+    carded = df.where(F.col("card_number_hash").isNotNull())
+    out = features.add_time_since_last(carded, "card_number_hash", "card_", method)
+    no_card = df.where(F.col("card_number_hash").isNull()).withColumns({
+        "card_prev_tx_timestamp": F.lit(None).cast("long"),
+        "card_time_since_last_tx": F.lit(rules.NO_PREVIOUS_GAP).cast("long"),
+        "card_velocity_score": F.lit(rules.VELOCITY_ELSE),
+    })
+    return out.unionByName(no_card).select(
+        "transaction_id", "card_number_hash",
+        F.col("card_prev_tx_timestamp").alias("card_prev_timestamp"),
+        F.col("card_time_since_last_tx").alias("card_time_since_last"),
+        "card_velocity_score")
+
+
+def first_merchant_visit_query(spark: SparkSession, folder: str, method: str = "bucketed") -> DataFrame:
+    """Flags each transaction that is the user's first at that merchant (NULL
+    merchant as UNKNOWN), with the number of earlier visits."""
+    df = latest_transactions(spark, folder).select(
+        "transaction_id", "user_id", F.coalesce("merchant_id", F.lit("UNKNOWN")).alias("merchant_id"),
+        "timestamp")
+    out = rolling.count_before(df, ["user_id", "merchant_id"], "timestamp", "transaction_id",
+                               "prior_visits", method)
+    return out.select("transaction_id", "user_id", "merchant_id",
+                      F.when(F.col("prior_visits") == 0, 1).otherwise(0).alias("is_new_merchant"),
+                      "prior_visits")
+
+
+def unusual_hour_query(spark: SparkSession, folder: str, share: float = 0.02, min_history: int = 20,
+                       method: str = "bucketed") -> DataFrame:
+    """Flags transactions at an hour of day the user rarely used before."""
+    df = latest_transactions(spark, folder).where(F.col("timestamp").isNotNull()).select(
+        "transaction_id", "user_id", "timestamp", calendar.utc_hour(F.col("timestamp")).alias("tx_hour"))
+    df = rolling.count_before(df, ["user_id"], "timestamp", "transaction_id", "prior_rows", method)
+    df = rolling.count_before(df, ["user_id", "tx_hour"], "timestamp", "transaction_id",
+                              "prior_same_hour", method)
+    flag = (F.col("prior_rows") >= min_history) & (F.col("prior_same_hour") < share * F.col("prior_rows"))
+    return df.select("transaction_id", "user_id", "tx_hour", "prior_rows", "prior_same_hour",
+                     F.when(flag, 1).otherwise(0).alias("is_unusual_hour"))
+
+
+def impossible_travel_query(spark: SparkSession, folder: str, max_kmh: float = 900.0,
+                            method: str = "bucketed") -> DataFrame:
+    """Distance and speed from the user's previous valid location; flags travel
+    faster than ``max_kmh`` (or a jump of over 1 km in no time)."""
+    df = latest_transactions(spark, folder).where(F.col("timestamp").isNotNull()).select(
+        "transaction_id", "user_id", "timestamp", "location_lat", "location_lon")
+    valid = rules.location_valid(F.col("location_lat"), F.col("location_lon"))
+    df = df.withColumn("_valid", valid)
+    df = rolling.last_matching_before(df, "user_id", "timestamp", "transaction_id", F.col("_valid"),
+                                      ["timestamp", "location_lat", "location_lon"], "_ref", method)
+    has = F.col("_valid") & F.col("_ref").isNotNull()
+    dist = rules.haversine_km(F.col("_ref.location_lat"), F.col("_ref.location_lon"),
+                              F.col("location_lat"), F.col("location_lon"))
+    elapsed = (F.unix_micros("timestamp") - F.unix_micros(F.col("_ref.timestamp"))) / F.lit(1e6)
+    df = df.withColumns({
+        "distance_km": F.when(has, dist),
+        "elapsed_s": F.when(has, elapsed),
+    })
+    df = df.withColumn("speed_kmh", F.when(F.col("elapsed_s") != 0,
+                                           F.col("distance_km") / F.col("elapsed_s") * 3600))
+    impossible = ((F.col("speed_kmh") > max_kmh)
+                  | ((F.col("elapsed_s") == 0) & (F.col("distance_km") > 1)))
+    return df.select("transaction_id", "user_id", "distance_km", "elapsed_s", "speed_kmh",
+                     F.when(impossible, 1).otherwise(0).alias("is_impossible"))
