@@ -68,3 +68,24 @@ def interpolated_quantiles(df: DataFrame, groups: Sequence[str], value: str,
     frac = F.col("_lab") * (F.col("n") - 1) - F.floor(F.col("_lab") * (F.col("n") - 1))
     return out.select(*groups, F.col("_lab").alias("q"),
                       (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * frac).alias("value"))
+
+
+def running_totals(df: DataFrame, groups: Sequence[str], order: str, sums: Sequence[str],
+                   ranges: int = RANGES) -> DataFrame:
+    """Add ``cum_<c>`` for each column in ``sums``: the total of ``c`` over rows
+    of the group whose ``order`` value is <= the row's. ``df`` should hold one row
+    per distinct (groups, order); the work is spread over value ranges."""
+    groups = list(groups)
+    probs = [i / ranges for i in range(1, ranges)]
+    cuts = df.groupBy(*groups).agg(F.percentile_approx(order, probs, 1000).alias("_cuts"))
+    df = df.join(cuts, groups, "left") if groups else df.crossJoin(cuts)
+    df = df.withColumn("_r", F.size(F.filter("_cuts", lambda x: x < F.col(order)))).drop("_cuts")
+    per_range = df.groupBy(*groups, "_r").agg(*[F.sum(c).alias(f"_rt_{c}") for c in sums])
+    rw = Window.partitionBy(*groups).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
+    per_range = per_range.select(*groups, "_r", *[
+        F.coalesce(F.sum(f"_rt_{c}").over(rw), F.lit(0)).alias(f"_off_{c}") for c in sums])
+    df = df.join(per_range, groups + ["_r"], "left")
+    inner = Window.partitionBy(*groups, "_r").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    for c in sums:
+        df = df.withColumn(f"cum_{c}", F.sum(c).over(inner) + F.col(f"_off_{c}"))
+    return df.drop("_r", *[f"_off_{c}" for c in sums])
