@@ -71,7 +71,7 @@ def interpolated_quantiles(df: DataFrame, groups: Sequence[str], value: str,
 
 
 def running_totals(df: DataFrame, groups: Sequence[str], order: str, sums: Sequence[str],
-                   ranges: int = RANGES) -> DataFrame:
+                   ranges: int = RANGES, tie: str | None = None) -> DataFrame:
     """Add ``cum_<c>`` for each column in ``sums``: the total of ``c`` over rows
     of the group whose ``order`` value is <= the row's. ``df`` should hold one row
     per distinct (groups, order); the work is spread over value ranges."""
@@ -85,7 +85,8 @@ def running_totals(df: DataFrame, groups: Sequence[str], order: str, sums: Seque
     per_range = per_range.select(*groups, "_r", *[
         F.coalesce(F.sum(f"_rt_{c}").over(rw), F.lit(0)).alias(f"_off_{c}") for c in sums])
     df = df.join(per_range, groups + ["_r"], "left")
-    inner = Window.partitionBy(*groups, "_r").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    ordering = [order] + ([tie] if tie else [])
+    inner = Window.partitionBy(*groups, "_r").orderBy(*ordering).rowsBetween(Window.unboundedPreceding, 0)
     for c in sums:
         df = df.withColumn(f"cum_{c}", F.sum(c).over(inner) + F.col(f"_off_{c}"))
     return df.drop("_r", *[f"_off_{c}" for c in sums])

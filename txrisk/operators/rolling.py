@@ -22,6 +22,7 @@ windows; it is the reference implementation the tests compare against.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,6 +30,16 @@ from pyspark.sql import functions as F
 
 # Width of the sub-bucket that bounds every window partition, in seconds.
 HOUR = 3600
+DAY = 86400
+
+
+def sub_bucket_width(windows: Sequence[int]) -> int:
+    """Sub-bucket for trailing frames: the largest width dividing every window,
+    capped at a day so that one key's busiest bucket stays small."""
+    width = DAY
+    for w in windows:
+        width = math.gcd(width, int(w))
+    return width
 
 _STAT_FIELDS = ("rows", "n", "mean", "m2", "mx", "nan")
 
@@ -65,6 +76,24 @@ def _merge(a: Column, b: Column) -> Column:
                         F.greatest(a["mx"], b["mx"]), a["nan"] + b["nan"])
 
 
+def _running_merge(tot: Column, ref: Column, w) -> Column:
+    """Merge of the per-hour summaries in window frame ``w``.
+
+    Means and squared deviations are accumulated relative to a per-bucket
+    reference value ``ref`` (shifted sums), so running window sums replace a
+    pairwise merge while equal values still give exactly zero deviation.
+    """
+    n = tot["n"]
+    d = F.coalesce(tot["mean"] - ref, F.lit(0.0))
+    s1 = F.sum(n * d).over(w)
+    s2 = F.sum(F.coalesce(tot["m2"], F.lit(0.0)) + n * d * d).over(w)
+    cnt = F.coalesce(F.sum(n).over(w), F.lit(0))
+    mean = F.when(cnt > 0, ref + s1 / cnt)
+    m2 = F.when(cnt > 0, F.greatest(s2 - s1 * s1 / cnt, F.lit(0.0)))
+    return _stat_struct(F.coalesce(F.sum(tot["rows"]).over(w), F.lit(0)), cnt, mean, m2,
+                        F.max(tot["mx"]).over(w), F.coalesce(F.sum(tot["nan"]).over(w), F.lit(0)))
+
+
 def _coalesce_stats(s: Column) -> Column:
     return F.coalesce(s, _empty_stats())
 
@@ -109,6 +138,14 @@ def finish_stats(s: Column) -> dict[str, Column]:
     }
 
 
+def encode_key(c: Column) -> Column:
+    """A non-NULL string standing for a possibly NULL key (NULL and '' stay
+    distinct), so internal joins are plain equi-joins that can reuse the
+    partitioning of the window before them."""
+    return F.concat(F.when(c.isNull(), F.lit("\u0001")).otherwise(F.lit("\u0000")),
+                    F.coalesce(c.cast("string"), F.lit("")))
+
+
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how="left") -> DataFrame:
     """Join on ``keys`` treating NULL as an ordinary value; keeps left's key columns."""
     renamed = right.select(*[F.col(c).alias(f"_rk_{c}") if c in keys else F.col(c)
@@ -143,14 +180,15 @@ def trailing_stats(
     multiple of an hour.
     """
     windows = sorted(set(int(w) for w in windows))
-    base = df.select(F.col(key).alias("_k"), F.col(seconds).cast("long").alias("_s"),
-                     F.col(value).cast("double").alias("_v"), F.col(row_id).alias("_rid"))
+    base = df.select(encode_key(F.col(key)).alias("_k"), F.col(seconds).cast("long").alias("_s"),
+                     F.col(value).cast("double").alias("_v"), F.col(row_id).alias("_rid"),
+                     encode_key(F.col(row_id)).alias("_prid"))
     timed = base.where(F.col("_s").isNotNull())
     untimed = base.where(F.col("_s").isNull())
 
     # Rows without a time form one frame per key, whatever the window.
     untimed_stats = untimed.groupBy("_k").agg(_group_stats(F.col("_v")).alias("_st"))
-    untimed_out = _null_safe_join(untimed.select("_k", "_rid"), untimed_stats, ["_k"]).select(
+    untimed_out = untimed.select("_k", "_rid").join(untimed_stats, "_k", "left").select(
         "_rid", *[F.col("_st").alias(f"w{w}") for w in windows])
 
     if method == "native":
@@ -171,15 +209,15 @@ def _bucketed_trailing(timed: DataFrame, windows: list[int]) -> DataFrame:
     for w in windows:
         if w % HOUR or w <= 0:
             raise ValueError(f"window {w} must be a positive multiple of {HOUR} seconds")
-    hour = F.floor(F.col("_s") / HOUR)
+    width = sub_bucket_width(windows)
+    hour = F.floor(F.col("_s") / width)
     real_rows = timed.withColumn("_g", hour)
 
     # Probes sit at t - W, in the hour where the tail part of each frame starts.
     probes = timed.select(
-        "_k", "_rid", F.explode(F.array(*[F.lit(w) for w in windows])).alias("_w"), "_s",
+        "_k", "_prid", F.explode(F.array(*[F.lit(w) for w in windows])).alias("_w"), "_s",
     ).select("_k", (F.col("_s") - F.col("_w")).alias("_s"),
-             F.lit(None).cast("double").alias("_v"),
-             F.col("_rid").cast("string").alias("_prid"), "_w")
+             F.lit(None).cast("double").alias("_v"), "_prid", "_w")
     mixed = (timed.select("_k", "_s", "_v", F.lit(None).cast("string").alias("_prid"),
                           F.lit(None).cast("int").alias("_w"))
              .unionByName(probes)
@@ -189,17 +227,17 @@ def _bucketed_trailing(timed: DataFrame, windows: list[int]) -> DataFrame:
     # 1. Per-hour summaries (probe-only hours included, as empty summaries), and
     #    for every window the merged summaries of the earlier and of the later
     #    hours in the same W-bucket.
-    hours = mixed.groupBy("_k", "_g").agg(_group_stats(F.col("_v"), F.col("_real")).alias("_tot"))
+    hours = (mixed.groupBy("_k", "_g").agg(_group_stats(F.col("_v"), F.col("_real")).alias("_tot"))
+             .repartition("_k"))
     for w in windows:
-        bucket = F.floor(F.col("_g") / (w // HOUR))
-        before = F.collect_list("_tot").over(
-            Window.partitionBy("_k", bucket).orderBy("_g")
-            .rowsBetween(Window.unboundedPreceding, -1))
-        after = F.collect_list("_tot").over(
-            Window.partitionBy("_k", bucket).orderBy(F.col("_g").desc())
-            .rowsBetween(Window.unboundedPreceding, -1))
-        hours = hours.withColumn(f"_pre{w}", F.aggregate(before, _empty_stats(), _merge))
-        hours = hours.withColumn(f"_suf{w}", F.aggregate(after, _empty_stats(), _merge))
+        bucket = F.floor(F.col("_g") / (w // width))
+        part = Window.partitionBy("_k", bucket)
+        hours = hours.withColumn("_ref", F.min(F.col("_tot.mean")).over(part))
+        before = part.orderBy("_g").rowsBetween(Window.unboundedPreceding, -1)
+        after = part.orderBy(F.col("_g").desc()).rowsBetween(Window.unboundedPreceding, -1)
+        hours = hours.withColumn(f"_pre{w}", _running_merge(F.col("_tot"), F.col("_ref"), before))
+        hours = hours.withColumn(f"_suf{w}", _running_merge(F.col("_tot"), F.col("_ref"), after))
+    hours = hours.drop("_ref")
     hours = hours.drop("_tot")
 
     # 2. Head part of each frame: earlier hours of its bucket plus the running
@@ -207,9 +245,8 @@ def _bucketed_trailing(timed: DataFrame, windows: list[int]) -> DataFrame:
     head_w = (Window.partitionBy("_k", "_g").orderBy("_s")
               .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     heads = real_rows.withColumn("_head", _window_stats(F.col("_v"), F.lit(True), head_w))
-    heads = _null_safe_join(heads, hours.select("_k", "_g", *[f"_pre{w}" for w in windows]),
-                            ["_k", "_g"])
-    heads = heads.select(F.col("_rid").cast("string").alias("_prid"), "_rid",
+    heads = heads.join(hours.select("_k", "_g", *[f"_pre{w}" for w in windows]), ["_k", "_g"], "left")
+    heads = heads.select("_prid", "_rid",
                          *[_merge(F.col(f"_pre{w}"), F.col("_head")).alias(f"_h{w}") for w in windows])
 
     # 3. Tail part: the rest of the probe's hour from t - W (descending running
@@ -218,8 +255,7 @@ def _bucketed_trailing(timed: DataFrame, windows: list[int]) -> DataFrame:
               .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     tails = (mixed.withColumn("_tail", _window_stats(F.col("_v"), F.col("_real"), tail_w))
              .where(~F.col("_real")))
-    tails = _null_safe_join(tails, hours.select("_k", "_g", *[f"_suf{w}" for w in windows]),
-                            ["_k", "_g"])
+    tails = tails.join(hours.select("_k", "_g", *[f"_suf{w}" for w in windows]), ["_k", "_g"], "left")
     suffix_of_window = F.coalesce(*[F.when(F.col("_w") == w, F.col(f"_suf{w}")) for w in windows])
     tails = tails.select("_prid", "_w", _merge(F.col("_tail"), suffix_of_window).alias("_t"))
     tails = tails.groupBy("_prid").agg(
@@ -227,7 +263,7 @@ def _bucketed_trailing(timed: DataFrame, windows: list[int]) -> DataFrame:
           for w in windows])
 
     # 4. Frame = tail of the previous bucket + head of the current one.
-    joined = _null_safe_join(heads, tails, ["_prid"])
+    joined = heads.join(tails, "_prid", "left")
     return joined.select("_rid", *[_merge(F.col(f"_t{w}"), F.col(f"_h{w}")).alias(f"w{w}")
                                    for w in windows])
 
