@@ -60,6 +60,11 @@ def feature_names(numeric: Sequence[str], vocab: dict[str, list[str]]) -> list[s
     return list(numeric) + [f"{c}_{lvl}" for c, levels in vocab.items() for lvl in levels]
 
 
+def layout(numeric: Sequence[str], vocab: dict[str, list[str]]) -> tuple[int, list[int]]:
+    """(number of numeric entries, sizes of the non-empty indicator blocks)."""
+    return len(numeric), [len(levels) for levels in vocab.values() if levels]
+
+
 def assemble(df: DataFrame, numeric: Sequence[str], vocab: dict[str, list[str]],
              out: str = "features") -> DataFrame:
     """Adds ``out``: an array of doubles, numeric inputs first (NULL and NaN
@@ -82,6 +87,23 @@ def assemble(df: DataFrame, numeric: Sequence[str], vocab: dict[str, list[str]],
 
 
 def _indicator_block(pos, size: int):
-    """``size`` doubles, 1.0 at 0-based ``pos`` and 0.0 elsewhere (all 0 for -1)."""
-    return F.transform(F.sequence(F.lit(0), F.lit(size - 1)),
-                       lambda i: F.when(i == pos, F.lit(1.0)).otherwise(F.lit(0.0)))
+    """``size`` doubles, 1.0 at 0-based ``pos`` and 0.0 elsewhere (all 0 for -1);
+    built from repeated zero runs, with no per-element lambda."""
+    return sparse_block([(pos, F.lit(1.0))], size)
+
+
+def sparse_block(entries, size: int):
+    """A block of ``size`` doubles, zero except ``entries`` [(pos, value)] with
+    distinct, ascending non-negative positions (a position of -1 is skipped)."""
+    zeros = F.lit(0.0)
+    if len(entries) == 1:
+        (p, v), = entries
+        return F.when(p < 0, F.array_repeat(zeros, size)).otherwise(
+            F.concat(F.array_repeat(zeros, p), F.array(v), F.array_repeat(zeros, F.lit(size - 1) - p)))
+    (p1, v1), (p2, v2) = entries
+    both = F.concat(F.array_repeat(zeros, p1), F.array(v1), F.array_repeat(zeros, p2 - p1 - 1),
+                    F.array(v2), F.array_repeat(zeros, F.lit(size - 1) - p2))
+    return (F.when((p1 < 0) & (p2 < 0), F.array_repeat(zeros, size))
+            .when(p1 < 0, sparse_block([(p2, v2)], size))
+            .when(p2 < 0, sparse_block([(p1, v1)], size))
+            .otherwise(both))

@@ -42,6 +42,8 @@ def sub_bucket_width(windows: Sequence[int]) -> int:
     return width
 
 _STAT_FIELDS = ("rows", "n", "mean", "m2", "mx", "nan")
+# Relative size of floating-point rounding in merged means.
+RESOLUTION = 1e-12
 
 
 # ---------------------------------------------------------------------------
@@ -128,12 +130,17 @@ def finish_stats(s: Column) -> dict[str, Column]:
     """
     values = s["n"] + s["nan"]
     has_nan = s["nan"] > 0
+    std = F.sqrt(F.greatest(s["m2"], F.lit(0.0)) / (s["n"] - 1))
+    # Merged part means can differ in the last bit even when all values are
+    # equal; deviations below that resolution are reported as exactly 0.
+    noise = F.lit(RESOLUTION) * F.greatest(F.abs(s["mean"]), F.lit(1.0))
     return {
         "count": s["rows"],
         "mean": F.when(has_nan, F.lit(float("nan"))).otherwise(s["mean"]),
         "std": (F.when(values < 2, F.lit(0.0))
                 .when(has_nan, F.lit(float("nan")))
-                .otherwise(F.sqrt(F.greatest(s["m2"], F.lit(0.0)) / (s["n"] - 1)))),
+                .when(std <= noise, F.lit(0.0))
+                .otherwise(std)),
         "max": F.when(has_nan, F.lit(float("nan"))).otherwise(s["mx"]),
     }
 

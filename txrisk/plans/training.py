@@ -75,16 +75,16 @@ def _train_matrix(spark, folder):
     frame = split_frame(spark, folder)
     vocab = prep.collect_vocabulary(prep.indicator_vocabulary(frame))
     numeric = prep.numeric_inputs(frame)
-    matrix = prep.assemble(frame, numeric, vocab)
+    matrix = cut_lineage(prep.assemble(frame, numeric, vocab))
     return matrix, numeric, vocab
 
 
 def smote_oversample_query(spark: SparkSession, folder: str) -> DataFrame:
     """Training rows plus SMOTE rows; stores the resampled matrix and returns
     counts per origin and class."""
-    matrix, _, _ = _train_matrix(spark, folder)
+    matrix, numeric, vocab = _train_matrix(spark, folder)
     train = matrix.where(F.col("split") == "train").select(KEY, "features", LABEL)
-    resampled = sampling.smote(train)
+    resampled = sampling.smote(train, prep.layout(numeric, vocab))
     path = os.path.join(run_dir(spark, "smote"), "train_matrix")
     resampled.write.parquet(path)
     return spark.read.parquet(path).groupBy("origin", LABEL).agg(F.count(F.lit(1)).alias("rows"))
@@ -92,9 +92,9 @@ def smote_oversample_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def class_weights_query(spark: SparkSession, folder: str, method: str = "smote") -> DataFrame:
     """Per-class weights over the resampled training rows."""
-    matrix, _, _ = _train_matrix(spark, folder)
+    matrix, numeric, vocab = _train_matrix(spark, folder)
     train = matrix.where(F.col("split") == "train").select(KEY, "features", LABEL)
-    resampled = cut_lineage(sampling.smote(train))
+    resampled = cut_lineage(sampling.smote(train, prep.layout(numeric, vocab)))
     return sampling.class_weights(resampled, method)
 
 
@@ -152,8 +152,15 @@ class TrainedModel:
     version: str
 
 
+# Categorical inputs with more training levels than this are not expanded into
+# indicators for the trees; they reach the model through their train-fitted
+# fraud-rate lookups (a target encoding), which keeps the tree input narrow.
+MAX_INDICATOR_LEVELS = 64
+
+
 def fit_pipeline(spark: SparkSession, frame: DataFrame, params: model.GbtParams | None = None,
-                 root: str | None = None, method: str = "smote") -> TrainedModel:
+                 root: str | None = None, method: str = "smote",
+                 max_levels: int = MAX_INDICATOR_LEVELS) -> TrainedModel:
     """Split, fit lookups and encodings on train, resample, weight, fit boosted
     trees with early stopping, evaluate on validation and test, and store the
     version. ``frame`` holds labelled model rows with a ``split`` column."""
@@ -164,12 +171,14 @@ def fit_pipeline(spark: SparkSession, frame: DataFrame, params: model.GbtParams
     lookups = cut_lineage(train_rate_lookups(train_rows))
     frame = apply_rate_lookups(frame, lookups)
     vocab = prep.collect_vocabulary(prep.indicator_vocabulary(frame.where(F.col("split") == "train")))
+    vocab = {c: levels for c, levels in vocab.items() if len(levels) <= max_levels}
     numeric = prep.numeric_inputs(frame)
     names = prep.feature_names(numeric, vocab)
     matrix = cut_lineage(prep.assemble(frame, numeric, vocab).select(KEY, "features", LABEL, "split"))
 
     train = matrix.where(F.col("split") == "train").select(KEY, "features", LABEL)
-    resampled = sampling.smote(train) if method == "smote" else train.withColumn("origin", F.lit("original"))
+    resampled = (sampling.smote(train, prep.layout(numeric, vocab)) if method == "smote"
+                 else train.withColumn("origin", F.lit("original")))
     resampled = cut_lineage(resampled)
     weights = sampling.class_weights(resampled, method)
     fit_rows = model.to_vectors(sampling.with_weights(resampled, weights))
@@ -188,7 +197,7 @@ def fit_pipeline(spark: SparkSession, frame: DataFrame, params: model.GbtParams
         "feature_names": spark.createDataFrame(list(enumerate(names, 1)), "position int, feature string"),
         "metrics": evaluation,
     }
-    meta = {"numeric": numeric, "categorical": list(CATEGORICAL_INPUTS), "best_round": report["best_round"],
+    meta = {"numeric": numeric, "categorical": list(vocab), "best_round": report["best_round"],
             "rounds_fitted": report["rounds_fitted"], "params": params.__dict__}
     path = model.save_version(root, version, gbt_model, tables, meta)
     log.info("feature importances: %s",
