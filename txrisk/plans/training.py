@@ -299,19 +299,19 @@ def batch_score_transactions_query(spark: SparkSession, folder: str) -> DataFram
 
 
 def cross_validate_query(spark: SparkSession, folder: str, folds: int = 3,
-                         grid: tuple = ((3, 0.1), (6, 0.1))) -> DataFrame:
-    """Mean validation AUC per (max depth, step size) over stratified folds,
-    with lookups, encodings and SMOTE fitted inside each training fold."""
+                         grid: tuple = ((3, 0.1, 30), (6, 0.1, 30))) -> DataFrame:
+    """Mean validation AUC per (max depth, step size, rounds) over stratified
+    folds, with lookups, encodings and SMOTE fitted inside each training fold."""
     frame = cut_lineage(sampling.stratified_folds(model_frame(spark, folder), folds))
     results = []
-    for depth, step in grid:
+    for depth, step, rounds in grid:
         aucs = []
         for f in range(folds):
             fold = frame.withColumn("split", F.when(F.col("fold") == f, "validation").otherwise("train"))
-            params = model.GbtParams(max_depth=depth, step_size=step)
+            params = model.GbtParams(max_depth=depth, step_size=step, max_iter=rounds)
             trained = fit_pipeline(spark, fold.drop("fold"), params)
             row = trained.evaluation.where(F.col("split") == "validation").first()
             aucs.append(row["auc"])
-        results.append((depth, step, folds, float(sum(aucs) / len(aucs)), aucs))
-    return spark.createDataFrame(results, "max_depth int, step_size double, folds int, mean_auc double, "
-                                          "fold_auc array<double>")
+        results.append((depth, step, rounds, folds, float(sum(aucs) / len(aucs)), aucs))
+    return spark.createDataFrame(results, "max_depth int, step_size double, max_iter int, folds int, "
+                                          "mean_auc double, fold_auc array<double>")
