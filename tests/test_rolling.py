@@ -116,3 +116,23 @@ def test_equal_amounts_have_zero_deviation(spark):
     stats = rolling.trailing_stats(df, "user_id", "unix_timestamp", "amount", "transaction_id", [604800])
     fin = rolling.finish_stats(F.col("w604800"))
     assert {r[0] for r in stats.select(fin["std"]).collect()} == {0.0}
+
+
+def test_gold_features_bucketed_match_plain_windows(spark, odd):
+    from txrisk.operators import cleanse
+    from txrisk.plans.layers import bronze_rows
+    silver = cleanse.cleanse(bronze_rows(spark, odd)).drop("silver_row_id", "cleansed_timestamp")
+    cols = ["transaction_id", "user_tx_count_24h", "user_avg_amount_24h", "user_tx_count_7d", "user_avg_amount_7d",
+            "user_std_amount_7d", "user_max_amount_7d", "user_tx_count_30d", "prev_tx_timestamp",
+            "time_since_last_tx", "velocity_score", "amount_deviation_ratio", "is_amount_anomaly",
+            "merchant_fraud_rate", "category_fraud_rate"]
+    a = sorted(features.build_gold(silver, "bucketed").select(*cols).collect(), key=lambda r: r[0] or "")
+    b = sorted(features.build_gold(silver, "native").select(*cols).collect(), key=lambda r: r[0] or "")
+    assert len(a) == len(b) > 10000
+    for ra, rb in zip(a, b):
+        for c in cols:
+            x, y = ra[c], rb[c]
+            if isinstance(x, float) and isinstance(y, float):
+                assert x == pytest.approx(y, rel=1e-9, abs=1e-9, nan_ok=True), (ra[0], c)
+            else:
+                assert x == y, (ra[0], c)

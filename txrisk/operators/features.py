@@ -58,6 +58,28 @@ def add_user_windows(df: DataFrame, method: str = "bucketed") -> DataFrame:
     return joined.drop("_tid")
 
 
+def add_user_windows_and_gap(df: DataFrame, method: str = "bucketed") -> DataFrame:
+    """24-hour, 7-day and 30-day user statistics plus the gap to the user's
+    previous transaction, in one pass over (user, day) partitions."""
+    out = rolling.trailing_stats(df, "user_id", "unix_timestamp", "amount", "transaction_id",
+                                 [DAY, WEEK, MONTH], method, keep=True, prev_col="prev_tx_timestamp")
+    d, w, m = (rolling.finish_stats(F.col(f"w{x}")) for x in (DAY, WEEK, MONTH))
+    out = out.select(
+        *df.columns,
+        d["count"].alias("user_tx_count_24h"),
+        d["mean"].alias("user_avg_amount_24h"),
+        w["count"].alias("user_tx_count_7d"),
+        w["mean"].alias("user_avg_amount_7d"),
+        w["std"].alias("user_std_amount_7d"),
+        w["max"].alias("user_max_amount_7d"),
+        m["count"].alias("user_tx_count_30d"),
+        "prev_tx_timestamp",
+    )
+    gap = rules.gap_or_sentinel(F.col("unix_timestamp"), F.col("prev_tx_timestamp"))
+    return out.withColumn("time_since_last_tx", gap).withColumn(
+        "velocity_score", rules.velocity_score(F.col("time_since_last_tx")))
+
+
 def add_deviation(df: DataFrame) -> DataFrame:
     """amount / 7-day mean when that mean is above 0, else 1.0; anomaly when the
     ratio is strictly above 3 (NULL and NaN ratios are not anomalies)."""
@@ -88,8 +110,7 @@ def add_risk_rates(df: DataFrame, fit_on: DataFrame | None = None) -> DataFrame:
 def build_gold(silver: DataFrame, method: str = "bucketed", fit_on: DataFrame | None = None) -> DataFrame:
     """All 41 gold columns from silver rows; one output row per input row."""
     df = (silver.transform(add_epoch_seconds)
-          .transform(add_user_windows, method)
-          .transform(add_time_since_last, "user_id", "", method)
+          .transform(add_user_windows_and_gap, method)
           .transform(add_deviation)
           .transform(add_night_flag)
           .transform(add_risk_rates, fit_on))

@@ -176,6 +176,8 @@ def trailing_stats(
     row_id: str,
     windows: Iterable[int],
     method: str = "bucketed",
+    keep: bool = False,
+    prev_col: str | None = None,
 ) -> DataFrame:
     """Per row, statistics of ``value`` over the same-``key`` rows whose
     ``seconds`` lie in ``[t - W, t]`` (both ends, same-second rows included).
@@ -185,34 +187,47 @@ def trailing_stats(
     history; rows with NULL ``seconds`` window only over the key's NULL-time rows.
     ``row_id`` must be unique (NULL counts as one value). Every W must be a
     multiple of an hour.
+
+    With ``keep`` the input columns are carried along (no join back is
+    needed); with ``prev_col`` the ``seconds`` of the previous same-key row in
+    (``seconds``, ``row_id``) order is added (NULL for the first timed row and
+    for untimed rows), computed in the same partitioning.
     """
     windows = sorted(set(int(w) for w in windows))
-    base = df.select(encode_key(F.col(key)).alias("_k"), F.col(seconds).cast("long").alias("_s"),
+    payload = [F.col(c) for c in df.columns] if keep else []
+    base = df.select(*payload, encode_key(F.col(key)).alias("_k"), F.col(seconds).cast("long").alias("_s"),
                      F.col(value).cast("double").alias("_v"), F.col(row_id).alias("_rid"),
                      encode_key(F.col(row_id)).alias("_prid"))
+    out_cols = [c for c in df.columns] if keep else []
     timed = base.where(F.col("_s").isNotNull())
     untimed = base.where(F.col("_s").isNull())
 
     # Rows without a time form one frame per key, whatever the window.
     untimed_stats = untimed.groupBy("_k").agg(_group_stats(F.col("_v")).alias("_st"))
-    untimed_out = untimed.select("_k", "_rid").join(untimed_stats, "_k", "left").select(
-        "_rid", *[F.col("_st").alias(f"w{w}") for w in windows])
+    prev = [F.lit(None).cast("long").alias(prev_col)] if prev_col else []
+    untimed_out = untimed.join(untimed_stats, "_k", "left").select(
+        *out_cols, "_rid", *[F.col("_st").alias(f"w{w}") for w in windows], *prev)
 
     if method == "native":
         out = timed
         for w in windows:
             win = Window.partitionBy("_k").orderBy("_s").rangeBetween(-w, 0)
             out = out.withColumn(f"w{w}", _window_stats(F.col("_v"), F.lit(True), win))
-        timed_out = out.select("_rid", *[f"w{w}" for w in windows])
+        if prev_col:
+            out = out.withColumn(prev_col, F.lag("_s").over(Window.partitionBy("_k").orderBy("_s", "_rid")))
+        timed_out = out.select(*out_cols, "_rid", *[f"w{w}" for w in windows],
+                               *([prev_col] if prev_col else []))
     elif method == "bucketed":
-        timed_out = _bucketed_trailing(timed, windows)
+        timed_out = _bucketed_trailing(timed, windows, out_cols, prev_col)
     else:
         raise ValueError(f"unknown method {method!r}")
-    return (timed_out.unionByName(untimed_out)
-            .withColumnRenamed("_rid", row_id))
+    out = timed_out.unionByName(untimed_out)
+    return out if keep else out.withColumnRenamed("_rid", row_id)
 
 
-def _bucketed_trailing(timed: DataFrame, windows: list[int]) -> DataFrame:
+def _bucketed_trailing(timed: DataFrame, windows: list[int], out_cols: list[str] | None = None,
+                       prev_col: str | None = None) -> DataFrame:
+    out_cols = out_cols or []
     for w in windows:
         if w % HOUR or w <= 0:
             raise ValueError(f"window {w} must be a positive multiple of {HOUR} seconds")
@@ -234,8 +249,11 @@ def _bucketed_trailing(timed: DataFrame, windows: list[int]) -> DataFrame:
     # 1. Per-hour summaries (probe-only hours included, as empty summaries), and
     #    for every window the merged summaries of the earlier and of the later
     #    hours in the same W-bucket.
-    hours = (mixed.groupBy("_k", "_g").agg(_group_stats(F.col("_v"), F.col("_real")).alias("_tot"))
+    hours = (mixed.groupBy("_k", "_g").agg(_group_stats(F.col("_v"), F.col("_real")).alias("_tot"),
+                                            F.max(F.when(F.col("_real"), F.col("_s"))).alias("_last"))
              .repartition("_k"))
+    hours = hours.withColumn("_last_before", F.last("_last", ignorenulls=True).over(
+        Window.partitionBy("_k").orderBy("_g").rowsBetween(Window.unboundedPreceding, -1)))
     for w in windows:
         bucket = F.floor(F.col("_g") / (w // width))
         part = Window.partitionBy("_k", bucket)
@@ -252,8 +270,13 @@ def _bucketed_trailing(timed: DataFrame, windows: list[int]) -> DataFrame:
     head_w = (Window.partitionBy("_k", "_g").orderBy("_s")
               .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     heads = real_rows.withColumn("_head", _window_stats(F.col("_v"), F.lit(True), head_w))
-    heads = heads.join(hours.select("_k", "_g", *[f"_pre{w}" for w in windows]), ["_k", "_g"], "left")
-    heads = heads.select("_prid", "_rid",
+    prev = []
+    if prev_col:
+        heads = heads.withColumn("_lag", F.lag("_s").over(Window.partitionBy("_k", "_g").orderBy("_s", "_rid")))
+        prev = [F.coalesce(F.col("_lag"), F.col("_last_before")).alias(prev_col)]
+    heads = heads.join(hours.select("_k", "_g", "_last_before", *[f"_pre{w}" for w in windows]),
+                       ["_k", "_g"], "left")
+    heads = heads.select(*out_cols, "_prid", "_rid", *prev,
                          *[_merge(F.col(f"_pre{w}"), F.col("_head")).alias(f"_h{w}") for w in windows])
 
     # 3. Tail part: the rest of the probe's hour from t - W (descending running
@@ -271,7 +294,7 @@ def _bucketed_trailing(timed: DataFrame, windows: list[int]) -> DataFrame:
 
     # 4. Frame = tail of the previous bucket + head of the current one.
     joined = heads.join(tails, "_prid", "left")
-    return joined.select("_rid", *[_merge(F.col(f"_t{w}"), F.col(f"_h{w}")).alias(f"w{w}")
+    return joined.select(*out_cols, "_rid", *([prev_col] if prev_col else []), *[_merge(F.col(f"_t{w}"), F.col(f"_h{w}")).alias(f"w{w}")
                                    for w in windows])
 
 

@@ -42,13 +42,13 @@ def describe_columns(df: DataFrame, columns=DESCRIBED_COLUMNS) -> DataFrame:
     quart = ranks.interpolated_quantiles(long, ["column_name"], "v", QUARTILES).select(
         "column_name", F.concat((F.col("q") * 100).cast("int").cast("string"), F.lit("%")).alias("statistic"),
         "value")
-    names = spark_frame_of_names(df, columns)
+    names = _names_frame(df, columns)
     full = names.crossJoin(F.broadcast(_statistic_names(df)))
     return (full.join(stats.unionByName(quart), ["column_name", "statistic"], "left")
             .select("column_name", "statistic", F.col("value").cast("double")))
 
 
-def spark_frame_of_names(df: DataFrame, columns) -> DataFrame:
+def _names_frame(df: DataFrame, columns) -> DataFrame:
     return df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
 
 
