@@ -108,11 +108,13 @@ def add_risk_rates(df: DataFrame, fit_on: DataFrame | None = None) -> DataFrame:
 
 
 def build_gold(silver: DataFrame, method: str = "bucketed", fit_on: DataFrame | None = None) -> DataFrame:
-    """All 41 gold columns from silver rows; one output row per input row."""
+    """All 41 gold columns from silver rows; one output row per input row.
+    Rate lookups are fitted on ``fit_on`` (default: the silver rows), read
+    straight from the input so the window stages run once."""
     df = (silver.transform(add_epoch_seconds)
           .transform(add_user_windows_and_gap, method)
           .transform(add_deviation)
           .transform(add_night_flag)
-          .transform(add_risk_rates, fit_on))
+          .transform(add_risk_rates, silver if fit_on is None else fit_on))
     cols = [c for c in GOLD_COLUMNS if c in df.columns]
     return df.select(*cols)

@@ -32,13 +32,14 @@ def rolling_windows_query(spark: SparkSession, folder: str, method: str = "bucke
     trailing 24 hours, 7 days and 30 days."""
     df = _with_seconds(latest_transactions(spark, folder)).select(
         "transaction_id", "user_id", "unix_timestamp", "amount")
-    out = features.add_user_windows(df, method)
+    out = rolling.trailing_stats(df, "user_id", "unix_timestamp", "amount", "transaction_id",
+                                 [features.DAY, features.WEEK, features.MONTH], method, keep=True)
+    d, w, m = (rolling.finish_stats(F.col(f"w{x}")) for x in (features.DAY, features.WEEK, features.MONTH))
     return out.select(
         "transaction_id", "user_id", "unix_timestamp",
-        F.col("user_tx_count_24h").alias("count_24h"), F.col("user_avg_amount_24h").alias("avg_24h"),
-        F.col("user_tx_count_7d").alias("count_7d"), F.col("user_avg_amount_7d").alias("avg_7d"),
-        F.col("user_std_amount_7d").alias("std_7d"), F.col("user_max_amount_7d").alias("max_7d"),
-        F.col("user_tx_count_30d").alias("count_30d"))
+        d["count"].alias("count_24h"), d["mean"].alias("avg_24h"),
+        w["count"].alias("count_7d"), w["mean"].alias("avg_7d"), w["std"].alias("std_7d"),
+        w["max"].alias("max_7d"), m["count"].alias("count_30d"))
 
 
 def time_since_last_query(spark: SparkSession, folder: str, method: str = "bucketed") -> DataFrame:
@@ -55,17 +56,17 @@ def amount_anomalies_query(spark: SparkSession, folder: str, method: str = "buck
     gap to the user's previous transaction (taken over all of the user's rows)."""
     df = _with_seconds(latest_transactions(spark, folder)).select(
         "transaction_id", "user_id", "timestamp", "unix_timestamp", "amount")
-    stats = rolling.trailing_stats(df, "user_id", "unix_timestamp", "amount", "transaction_id",
-                                   [features.WEEK], method)
+    out = rolling.trailing_stats(df, "user_id", "unix_timestamp", "amount", "transaction_id",
+                                 [features.WEEK], method, keep=True, prev_col="prev_tx_timestamp")
     week = rolling.finish_stats(F.col(f"w{features.WEEK}"))
-    stats = stats.select(F.col("transaction_id").alias("_tid"),
-                         week["mean"].alias("user_avg_amount_7d"), week["count"].alias("count_7d"))
-    df = features.add_time_since_last(df, "user_id", "", method)
-    df = df.join(stats, df["transaction_id"].eqNullSafe(stats["_tid"]), "left").drop("_tid")
-    df = features.add_deviation(df).where(F.col("is_amount_anomaly") == 1)
-    return df.select("transaction_id", "user_id", "timestamp", "amount",
-                     F.col("user_avg_amount_7d").alias("avg_7d"), "count_7d",
-                     "amount_deviation_ratio", "time_since_last_tx", "velocity_score")
+    gap = rules.gap_or_sentinel(F.col("unix_timestamp"), F.col("prev_tx_timestamp"))
+    out = out.select(*df.columns, week["mean"].alias("user_avg_amount_7d"), week["count"].alias("count_7d"),
+                     gap.alias("time_since_last_tx"))
+    out = out.withColumn("velocity_score", rules.velocity_score(F.col("time_since_last_tx")))
+    out = features.add_deviation(out).where(F.col("is_amount_anomaly") == 1)
+    return out.select("transaction_id", "user_id", "timestamp", "amount",
+                      F.col("user_avg_amount_7d").alias("avg_7d"), "count_7d",
+                      "amount_deviation_ratio", "time_since_last_tx", "velocity_score")
 
 
 def lookback_windows_query(spark: SparkSession, folder: str, method: str = "bucketed") -> DataFrame:
