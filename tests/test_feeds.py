@@ -1,7 +1,12 @@
 """CSV line and JSON message parsing on made-up feed rows."""
 
 import datetime as dt
+import math
+import os
 
+from txrisk.plans.features import latest_transactions
+from txrisk.schema import TXN_COLUMNS
+from txrisk.session import run_dir
 from txrisk.sources import csv_feed, json_feed
 
 HEADER = ("transaction_id,timestamp,amount,merchant_id,merchant_category,user_id,card_number_hash,"
@@ -76,3 +81,15 @@ def test_json_typing(spark):
     assert b["transaction_id"] is None and b["is_fraud"] is None and b["amount"] == 5.0 and b["country"] is None
     assert not got[2]["is_valid_json"] and got[2]["transaction_id"] is None
     assert not got[3]["is_valid_json"]
+
+
+def test_csv_export_reads_back_unchanged(spark, odd):
+    rows = latest_transactions(spark, odd).select(*TXN_COLUMNS)
+    path = os.path.join(run_dir(spark, "csv_export_test"), "t")
+    csv_feed.write_transactions_csv(rows, path)
+    back = csv_feed.read_transactions_csv(spark, path)
+
+    def norm(r):
+        return tuple("nan" if isinstance(v, float) and math.isnan(v) else v for v in r)
+
+    assert sorted(map(norm, back.collect()), key=str) == sorted(map(norm, rows.collect()), key=str)

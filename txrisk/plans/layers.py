@@ -19,6 +19,9 @@ from txrisk.sources import bronze as bronze_io
 
 log = logging.getLogger(__name__)
 
+# Shuffle partitions per writer task of one event date when gold is stored.
+DATE_SPREAD = 32
+
 GOLD_QUERY_COLUMNS = [
     "transaction_id", "user_id", "unix_timestamp", "user_tx_count_24h", "user_avg_amount_24h",
     "user_tx_count_7d", "user_avg_amount_7d", "user_std_amount_7d", "user_max_amount_7d",
@@ -116,9 +119,16 @@ def build_gold_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_gold(gold: DataFrame, path: str, mode: str = "overwrite") -> int:
-    """Store gold partitioned by UTC event date (NULL times in the default partition)."""
+    """Store gold partitioned by UTC event date (NULL times in the default partition).
+
+    Rows are hash-partitioned by (event_date, salt) first, with the salt width
+    growing with the session's shuffle width: each date is written by a few
+    tasks (few files per date) yet a busy date never lands in one task."""
     obs = Observation("gold")
     out = gold.withColumn("event_date", calendar.utc_date(F.col("timestamp")))
+    parts = int(gold.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt = F.pmod(F.xxhash64("user_id", "transaction_id"), F.lit(max(1, parts // DATE_SPREAD)))
+    out = out.repartition(parts, "event_date", salt)
     (out.observe(obs, F.count(F.lit(1)).alias("rows"))
      .write.mode(mode).option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_date").parquet(path))

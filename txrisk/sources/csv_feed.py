@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from txrisk.functions import text
-from txrisk.schema import REQUIRED_COLUMNS, TXN_COLUMNS, TXN_FIELDS
+from txrisk.schema import REQUIRED_COLUMNS, TXN_COLUMNS, TXN_FIELDS, TXN_SCHEMA
 from txrisk.sources import bronze as bronze_io
 
 log = logging.getLogger(__name__)
@@ -155,3 +155,30 @@ def ingest_csv_lines(lines: DataFrame, target: str, as_of: dt.datetime, fmt: str
               "rows_written": written}
     log.info("csv ingest into %s: %s", target, report)
     return report
+
+
+# Writer and reader options under which exported rows read back unchanged:
+# UTC timestamps with microseconds, NULL as an empty field, empty strings
+# quoted, NaN spelled out, and no trimming of spaces.
+CSV_EXPORT_OPTIONS = {
+    "header": "true",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "nullValue": "",
+    "emptyValue": '""',
+    "nanValue": "NaN",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "escape": '"',
+}
+
+
+def write_transactions_csv(df: DataFrame, path: str) -> None:
+    """Write the 12 transaction columns as a CSV folder with a header line."""
+    df.select(*TXN_COLUMNS).write.options(**CSV_EXPORT_OPTIONS).mode("overwrite").csv(path)
+
+
+def read_transactions_csv(spark, path: str) -> DataFrame:
+    """Read an exported CSV folder back with the fixed transaction schema."""
+    return (spark.read.schema(TXN_SCHEMA).options(**CSV_EXPORT_OPTIONS)
+            .option("mode", "FAILFAST").option("multiLine", "true").csv(path))
