@@ -93,3 +93,18 @@ def test_csv_export_reads_back_unchanged(spark, odd):
         return tuple("nan" if isinstance(v, float) and math.isnan(v) else v for v in r)
 
     assert sorted(map(norm, back.collect()), key=str) == sorted(map(norm, rows.collect()), key=str)
+
+
+def test_synthetic_transactions(spark):
+    from txrisk.sources.synthetic import generate_transactions
+    end = dt.datetime(2024, 2, 1, tzinfo=UTC)
+    a = generate_transactions(spark, 5000, 0.05, 42, end)
+    assert a.columns == TXN_COLUMNS
+    rows = a.collect()
+    assert len(rows) == 5000 and sum(r["is_fraud"] for r in rows) == 250
+    assert all(r["amount"] >= 100 for r in rows if r["is_fraud"] == 1)
+    assert all(r["amount"] >= 5 for r in rows)
+    assert all(dt.datetime(2024, 1, 2) <= r["timestamp"] <= dt.datetime(2024, 2, 1) for r in rows)
+    assert [r["timestamp"] for r in rows] == sorted(r["timestamp"] for r in rows)
+    b = generate_transactions(spark.createDataFrame([], "x int").sparkSession, 5000, 0.05, 42, end)
+    assert sorted(map(tuple, b.repartition(3).collect())) == sorted(map(tuple, rows))
