@@ -27,6 +27,7 @@ QUERIES = {
     "confusion_matrix": scores.confusion_matrix_query,
     "roc_auc": scores.roc_auc_query,
     "threshold_sweep": scores.threshold_sweep_query,
+    "shared_devices_daily": reports.shared_devices_daily_query,
 }
 TABLES = ["txn_batches", "scored_txn", "merchant_registry", "country_currency", "txn_csv_lines", "txn_json_feed"]
 

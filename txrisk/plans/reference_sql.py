@@ -203,6 +203,15 @@ SELECT l.model_version, t.threshold::DOUBLE AS threshold,
 FROM l, t GROUP BY 1, 2
 """
 
+SHARED_DEVICES_DAILY_SQL = "WITH " + LATEST_TRANSACTIONS_CTE + """
+SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS event_date, device_id,
+       count(DISTINCT user_id)::BIGINT AS users, count(*)::BIGINT AS tx_count,
+       count(*) FILTER (WHERE is_fraud = 1)::BIGINT AS fraud_count
+FROM latest
+WHERE device_id IS NOT NULL AND user_id IS NOT NULL AND "timestamp" IS NOT NULL
+GROUP BY 1, 2 HAVING count(DISTINCT user_id) >= 2
+"""
+
 # Registered query name -> reference SQL.
 REFERENCE_SQL = {
     "dedup_latest_transactions": DEDUP_LATEST_TRANSACTIONS_SQL,
@@ -220,4 +229,5 @@ REFERENCE_SQL = {
     "confusion_matrix": CONFUSION_MATRIX_SQL,
     "roc_auc": ROC_AUC_SQL,
     "threshold_sweep": THRESHOLD_SWEEP_SQL,
+    "shared_devices_daily": SHARED_DEVICES_DAILY_SQL,
 }
