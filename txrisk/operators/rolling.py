@@ -4,17 +4,19 @@ parallel when one key holds a large share of all rows.
 A window partitioned by user alone sends each user to one task and, for sliding
 frames, recomputes the frame on every row. One fleet account with a tenth of all
 transactions would then be one long task. Every operator here instead partitions
-by (key, hour of the event) and stitches hours together through small per-hour
-summary tables:
+by (key, sub-bucket of the event time) and stitches sub-buckets together through
+small per-bucket summary tables. A sub-bucket is a day for trailing frames whose
+windows are whole days, and an hour otherwise:
 
 * Trailing frames ``[t - W, t]`` use the two-part decomposition of sliding-window
   aggregation (van Herk / Gil-Werman): with ``b = floor(t / W)`` the frame is the
   tail of bucket ``b - 1`` from ``t - W`` plus the head of bucket ``b`` up to ``t``.
-  Heads and tails are running aggregates (linear time), and the hours in between
-  come from the per-hour summaries. Means and deviations are merged with Chan's
-  parallel variance update, so equal values give exactly zero deviation.
+  Heads and tails are running aggregates (linear time), and the sub-buckets in
+  between come from the per-bucket summaries. Parts are merged with Chan's
+  parallel variance update (running merges use sums shifted by a per-bucket
+  reference), so equal values give a zero deviation.
 * Previous/next neighbours and running counts use the same two levels: a window
-  inside the hour plus a lag or prefix sum over the hour summaries.
+  inside the sub-bucket plus a lag or prefix sum over the bucket summaries.
 
 ``method="native"`` computes the same results with plain key-partitioned range
 windows; it is the reference implementation the tests compare against.
@@ -242,7 +244,7 @@ def _bucketed_trailing(timed: DataFrame, windows: list[int], out_cols: list[str]
     parts = _partitions(timed)
     real_rows = timed.withColumn("_g", hour).repartition(parts, "_k", "_g")
 
-    # Probes sit at t - W, in the hour where the tail part of each frame starts.
+    # Probes sit at t - W, in the sub-bucket where the tail part of each frame starts.
     probes = timed.select(
         "_k", "_prid", F.explode(F.array(*[F.lit(w) for w in windows])).alias("_w"), "_s",
     ).select("_k", (F.col("_s") - F.col("_w")).alias("_s"),
@@ -254,9 +256,9 @@ def _bucketed_trailing(timed: DataFrame, windows: list[int], out_cols: list[str]
              .withColumn("_real", F.col("_w").isNull())
              .repartition(parts, "_k", "_g"))
 
-    # 1. Per-hour summaries (probe-only hours included, as empty summaries), and
-    #    for every window the merged summaries of the earlier and of the later
-    #    hours in the same W-bucket.
+    # 1. Per-sub-bucket summaries (probe-only buckets included, as empty
+    #    summaries), and for every window the merged summaries of the earlier
+    #    and of the later sub-buckets in the same W-bucket.
     hours = (mixed.groupBy("_k", "_g").agg(_group_stats(F.col("_v"), F.col("_real")).alias("_tot"),
                                             F.max(F.when(F.col("_real"), F.col("_s"))).alias("_last"))
              .repartition(parts, "_k"))
@@ -270,11 +272,10 @@ def _bucketed_trailing(timed: DataFrame, windows: list[int], out_cols: list[str]
         after = part.orderBy(F.col("_g").desc()).rowsBetween(Window.unboundedPreceding, -1)
         hours = hours.withColumn(f"_pre{w}", _running_merge(F.col("_tot"), F.col("_ref"), before))
         hours = hours.withColumn(f"_suf{w}", _running_merge(F.col("_tot"), F.col("_ref"), after))
-    hours = hours.drop("_ref")
-    hours = hours.drop("_tot")
+    hours = hours.drop("_ref", "_tot")
 
-    # 2. Head part of each frame: earlier hours of its bucket plus the running
-    #    aggregate of its own hour up to and including its second.
+    # 2. Head part of each frame: earlier sub-buckets of its W-bucket plus the
+    #    running aggregate of its own sub-bucket up to and including its second.
     head_w = (Window.partitionBy("_k", "_g").orderBy("_s")
               .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     heads = real_rows.withColumn("_head", _window_stats(F.col("_v"), F.lit(True), head_w))
@@ -287,8 +288,8 @@ def _bucketed_trailing(timed: DataFrame, windows: list[int], out_cols: list[str]
     heads = heads.select(*out_cols, "_prid", "_rid", *prev,
                          *[_merge(F.col(f"_pre{w}"), F.col("_head")).alias(f"_h{w}") for w in windows])
 
-    # 3. Tail part: the rest of the probe's hour from t - W (descending running
-    #    aggregate over real rows), then the later hours of that bucket.
+    # 3. Tail part: the rest of the probe's sub-bucket from t - W (descending
+    #    running aggregate over real rows), then the later sub-buckets of that W-bucket.
     tail_w = (Window.partitionBy("_k", "_g").orderBy(F.col("_s").desc())
               .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     tails = (mixed.withColumn("_tail", _window_stats(F.col("_v"), F.col("_real"), tail_w))

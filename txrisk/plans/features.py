@@ -165,3 +165,31 @@ def impossible_travel_query(spark: SparkSession, folder: str, max_kmh: float = 9
                   | ((F.col("elapsed_s") == 0) & (F.col("distance_km") > 1)))
     return df.select("transaction_id", "user_id", "distance_km", "elapsed_s", "speed_kmh",
                      F.when(impossible, 1).otherwise(0).alias("is_impossible"))
+
+
+# Frauds of one user at most this many seconds apart belong to the same burst.
+BURST_GAP_S = 600
+
+
+def fraud_bursts_query(spark: SparkSession, folder: str, gap_s: int = BURST_GAP_S,
+                       method: str = "bucketed") -> DataFrame:
+    """Bursts of fraud: runs of a user's fraudulent transactions each at most
+    ``gap_s`` seconds after the previous one, with at least two frauds. One row
+    per burst: user, first and last time, frauds and their total amount."""
+    frauds = latest_transactions(spark, folder).where(
+        (F.col("is_fraud") == 1) & F.col("timestamp").isNotNull() & F.col("user_id").isNotNull())
+    frauds = _with_seconds(frauds).select("transaction_id", "user_id", "timestamp", "unix_timestamp", "amount")
+    frauds = rolling.neighbour_seconds(frauds, ["user_id"], "unix_timestamp", "transaction_id",
+                                       "_prev", None, method)
+    frauds = frauds.withColumn("_starts", F.col("_prev").isNull()
+                               | (F.col("unix_timestamp") - F.col("_prev") > gap_s))
+    # Order by (whole second, transaction_id) throughout, as the gaps are.
+    frauds = frauds.withColumn("_second", F.timestamp_seconds("unix_timestamp"))
+    frauds = rolling.last_matching_before(frauds, "user_id", "_second", "transaction_id", F.col("_starts"),
+                                          ["timestamp"], "_open", method)
+    start = F.when(F.col("_starts"), F.col("timestamp")).otherwise(F.col("_open.timestamp"))
+    real = F.when(rules.is_real(F.col("amount")), F.col("amount"))
+    return (frauds.groupBy("user_id", start.alias("burst_start"))
+            .agg(F.max("timestamp").alias("burst_end"), F.count(F.lit(1)).alias("frauds"),
+                 F.coalesce(F.sum(real), F.lit(0.0)).alias("fraud_amount"))
+            .where(F.col("frauds") >= 2))

@@ -212,6 +212,19 @@ WHERE device_id IS NOT NULL AND user_id IS NOT NULL AND "timestamp" IS NOT NULL
 GROUP BY 1, 2 HAVING count(DISTINCT user_id) >= 2
 """
 
+FRAUD_BURSTS_SQL = "WITH " + LATEST_TRANSACTIONS_CTE + """
+, f AS (SELECT transaction_id, user_id, "timestamp", amount, floor(epoch("timestamp"))::BIGINT AS t
+        FROM latest WHERE is_fraud = 1 AND "timestamp" IS NOT NULL AND user_id IS NOT NULL)
+, g AS (SELECT *, lag(t) OVER (PARTITION BY user_id ORDER BY t, transaction_id) AS prev FROM f)
+, s AS (SELECT *, sum(CASE WHEN prev IS NULL OR t - prev > 600 THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY user_id ORDER BY t, transaction_id
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS burst FROM g)
+SELECT user_id, arg_min("timestamp", struct_pack(t := t, id := transaction_id)) AS burst_start,
+       max("timestamp") AS burst_end, count(*)::BIGINT AS frauds,
+       coalesce(sum(amount) FILTER (WHERE NOT isnan(amount)), 0)::DOUBLE AS fraud_amount
+FROM s GROUP BY user_id, burst HAVING count(*) >= 2
+"""
+
 # Registered query name -> reference SQL.
 REFERENCE_SQL = {
     "dedup_latest_transactions": DEDUP_LATEST_TRANSACTIONS_SQL,
@@ -230,4 +243,5 @@ REFERENCE_SQL = {
     "roc_auc": ROC_AUC_SQL,
     "threshold_sweep": THRESHOLD_SWEEP_SQL,
     "shared_devices_daily": SHARED_DEVICES_DAILY_SQL,
+    "fraud_bursts": FRAUD_BURSTS_SQL,
 }

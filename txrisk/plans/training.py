@@ -225,10 +225,17 @@ def train_fraud_model_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_gbt_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Boosted trees on the weighted, resampled training matrix: tree count,
-    total weight and training metrics."""
-    trained = fit_pipeline(spark, split_frame(spark, folder))
-    return trained.evaluation.withColumn("trees", F.lit(len(trained.model.trees)))
+    """Boosted trees with logistic loss on the weighted, resampled training
+    matrix: the fitted model's settings, size and losses at the chosen round."""
+    params = model.GbtParams()
+    trained = fit_pipeline(spark, split_frame(spark, folder), params)
+    rep, best = trained.report, trained.report["best_round"]
+    row = (len(trained.model.trees), params.max_depth, params.step_size, params.subsampling_rate,
+           params.feature_subset, params.seed, rep["rounds_fitted"], best,
+           float(rep["train_logloss"][best - 1]), float(rep["val_logloss"][best - 1]), len(trained.names))
+    return spark.createDataFrame([row], "trees int, max_depth int, step_size double, subsampling_rate double, "
+                                        "feature_subset string, seed int, rounds_fitted int, best_round int, "
+                                        "train_logloss double, val_logloss double, features int")
 
 
 def early_stopping_rounds_query(spark: SparkSession, folder: str) -> DataFrame:
