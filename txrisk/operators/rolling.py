@@ -43,7 +43,6 @@ def sub_bucket_width(windows: Sequence[int]) -> int:
         width = math.gcd(width, int(w))
     return width
 
-_STAT_FIELDS = ("rows", "n", "mean", "m2", "mx", "nan")
 # Relative size of floating-point rounding in merged means.
 RESOLUTION = 1e-12
 

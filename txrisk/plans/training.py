@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from txrisk.operators import cleanse, features, metrics, model, prep, rates, sampling
 from txrisk.plans.layers import bronze_rows
-from txrisk.schema import CATEGORICAL_INPUTS
 from txrisk.session import cut_lineage, run_dir
 
 log = logging.getLogger(__name__)
