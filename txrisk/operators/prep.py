@@ -7,15 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txrisk.schema import CATEGORICAL_INPUTS, GOLD_COLUMNS, MODEL_EXCLUDED
+from txrisk.schema import CATEGORICAL_INPUTS, GOLD_COLUMNS, MODEL_EXCLUDED, MODEL_INPUTS
 
 LABEL = "is_fraud"
 KEY = "transaction_id"
 
 
 def model_columns(columns: Sequence[str] = GOLD_COLUMNS) -> list[str]:
-    """Gold columns that feed the model, in gold order."""
-    return [c for c in columns if c not in MODEL_EXCLUDED]
+    """Gold columns that feed the model, in feature order (any other
+    non-excluded column follows in its own order)."""
+    present = [c for c in MODEL_INPUTS if c in columns]
+    return present + [c for c in columns if c not in MODEL_EXCLUDED and c not in present]
 
 
 def numeric_inputs(df: DataFrame) -> list[str]:

@@ -52,3 +52,16 @@ MODEL_EXCLUDED = [
     "device_id", "ip_address",
 ]
 CATEGORICAL_INPUTS = ["merchant_id", "merchant_category", "quality_flag", "amount_category"]
+
+# Model inputs in feature order: row fields first, then each window's
+# statistics together, then gap, deviation, flags and risk rates.
+MODEL_INPUTS = [
+    "amount", "merchant_id", "merchant_category", "location_lat", "location_lon",
+    "is_amount_valid", "quality_flag", "has_valid_location",
+    "transaction_hour", "transaction_day_of_week", "is_weekend", "amount_category",
+    "user_tx_count_24h", "user_avg_amount_24h",
+    "user_tx_count_7d", "user_avg_amount_7d", "user_std_amount_7d", "user_max_amount_7d",
+    "user_tx_count_30d", "time_since_last_tx", "velocity_score",
+    "amount_deviation_ratio", "is_amount_anomaly", "is_night_tx",
+    "merchant_fraud_rate", "category_fraud_rate",
+]
