@@ -146,12 +146,6 @@ def finish_stats(s: Column) -> dict[str, Column]:
     }
 
 
-def _partitions(df: DataFrame) -> int:
-    """The session's shuffle width. Window stages here are heavy in CPU per
-    byte, so their exchanges keep this width instead of being merged by size."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def encode_key(c: Column) -> Column:
     """A non-NULL string standing for a possibly NULL key (NULL and '' stay
     distinct), so internal joins are plain equi-joins that can reuse the
@@ -240,8 +234,7 @@ def _bucketed_trailing(timed: DataFrame, windows: list[int], out_cols: list[str]
             raise ValueError(f"window {w} must be a positive multiple of {HOUR} seconds")
     width = sub_bucket_width(windows)
     hour = F.floor(F.col("_s") / width)
-    parts = _partitions(timed)
-    real_rows = timed.withColumn("_g", hour).repartition(parts, "_k", "_g")
+    real_rows = timed.withColumn("_g", hour)
 
     # Probes sit at t - W, in the sub-bucket where the tail part of each frame starts.
     probes = timed.select(
@@ -252,15 +245,14 @@ def _bucketed_trailing(timed: DataFrame, windows: list[int], out_cols: list[str]
                           F.lit(None).cast("int").alias("_w"))
              .unionByName(probes)
              .withColumn("_g", hour)
-             .withColumn("_real", F.col("_w").isNull())
-             .repartition(parts, "_k", "_g"))
+             .withColumn("_real", F.col("_w").isNull()))
 
     # 1. Per-sub-bucket summaries (probe-only buckets included, as empty
     #    summaries), and for every window the merged summaries of the earlier
     #    and of the later sub-buckets in the same W-bucket.
     hours = (mixed.groupBy("_k", "_g").agg(_group_stats(F.col("_v"), F.col("_real")).alias("_tot"),
                                             F.max(F.when(F.col("_real"), F.col("_s"))).alias("_last"))
-             .repartition(parts, "_k"))
+             .repartition("_k"))
     hours = hours.withColumn("_last_before", F.last("_last", ignorenulls=True).over(
         Window.partitionBy("_k").orderBy("_g").rowsBetween(Window.unboundedPreceding, -1)))
     for w in windows:

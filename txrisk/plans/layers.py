@@ -128,7 +128,7 @@ def write_gold(gold: DataFrame, path: str, mode: str = "overwrite") -> int:
     out = gold.withColumn("event_date", calendar.utc_date(F.col("timestamp")))
     parts = int(gold.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salt = F.pmod(F.xxhash64("user_id", "transaction_id"), F.lit(max(1, parts // DATE_SPREAD)))
-    out = out.repartition(parts, "event_date", salt)
+    out = out.repartition("event_date", salt)
     (out.observe(obs, F.count(F.lit(1)).alias("rows"))
      .write.mode(mode).option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_date").parquet(path))
