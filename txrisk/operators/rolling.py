@@ -256,6 +256,10 @@ def _bucketed_trailing(timed: DataFrame, windows: list[int], out_cols: list[str]
     hours = hours.withColumn("_last_before", F.last("_last", ignorenulls=True).over(
         Window.partitionBy("_k").orderBy("_g").rowsBetween(Window.unboundedPreceding, -1)))
     for w in windows:
+        if w == width:
+            # The W-bucket is the sub-bucket itself: nothing lies before or after.
+            hours = hours.withColumn(f"_pre{w}", _empty_stats()).withColumn(f"_suf{w}", _empty_stats())
+            continue
         bucket = F.floor(F.col("_g") / (w // width))
         part = Window.partitionBy("_k", bucket)
         hours = hours.withColumn("_ref", F.min(F.col("_tot.mean")).over(part))
@@ -263,7 +267,7 @@ def _bucketed_trailing(timed: DataFrame, windows: list[int], out_cols: list[str]
         after = part.orderBy(F.col("_g").desc()).rowsBetween(Window.unboundedPreceding, -1)
         hours = hours.withColumn(f"_pre{w}", _running_merge(F.col("_tot"), F.col("_ref"), before))
         hours = hours.withColumn(f"_suf{w}", _running_merge(F.col("_tot"), F.col("_ref"), after))
-    hours = hours.drop("_ref", "_tot")
+    hours = hours.drop("_tot", *(["_ref"] if "_ref" in hours.columns else []))
 
     # 2. Head part of each frame: earlier sub-buckets of its W-bucket plus the
     #    running aggregate of its own sub-bucket up to and including its second.
