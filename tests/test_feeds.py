@@ -108,3 +108,30 @@ def test_synthetic_transactions(spark):
     assert [r["timestamp"] for r in rows] == sorted(r["timestamp"] for r in rows)
     b = generate_transactions(spark.createDataFrame([], "x int").sparkSession, 5000, 0.05, 42, end)
     assert sorted(map(tuple, b.repartition(3).collect())) == sorted(map(tuple, rows))
+
+
+def test_ingest_files_by_format(spark):
+    from txrisk.schema import BRONZE_COLUMNS, TXN_SCHEMA
+    from txrisk.sources import bronze
+
+    root = run_dir(spark, "ingest_test")
+    rows = [("T1", dt.datetime(2024, 1, 1, tzinfo=UTC), 5.0, "M", "food", "U", None, None, None, None, None, 0),
+            (None,) * 12]
+    df = spark.createDataFrame(rows, TXN_SCHEMA)
+    df.write.option("header", True).csv(os.path.join(root, "csv"))
+    df.write.json(os.path.join(root, "json"))
+    df.write.parquet(os.path.join(root, "parquet"))
+    as_of = dt.datetime(2024, 2, 1, tzinfo=UTC)
+    for fmt in ("CSV", "json", "Parquet"):
+        target = os.path.join(root, "bronze_" + fmt.lower())
+        report = bronze.ingest_files(spark, os.path.join(root, fmt.lower()), target, fmt, as_of)
+        assert report == {"rows_read": 2, "rows_dropped_empty": 1, "rows_written": 1}
+        out = spark.read.parquet(target).select(*BRONZE_COLUMNS).first()
+        assert out["transaction_id"] == "T1" and out["ingestion_date"] == dt.date(2024, 2, 1)
+        assert out["source_file"].startswith("file:")
+    try:
+        bronze.ingest_files(spark, root, os.path.join(root, "x"), "avro", as_of)
+    except ValueError as err:
+        assert "avro" in str(err)
+    else:
+        raise AssertionError("unknown format accepted")
