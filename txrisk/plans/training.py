@@ -149,6 +149,7 @@ class TrainedModel:
     report: dict
     path: str
     version: str
+    matrix: DataFrame
 
 
 # Categorical inputs with more training levels than this are not expanded into
@@ -202,7 +203,7 @@ def fit_pipeline(spark: SparkSession, frame: DataFrame, params: model.GbtParams
     log.info("feature importances: %s",
              [tuple(r) for r in model.importances(gbt_model, names, spark).collect()])
     return TrainedModel(gbt_model, numeric, vocab, names, lookups, spark.read.parquet(
-        os.path.join(path, "metrics")), report, path, version)
+        os.path.join(path, "metrics")), report, path, version, matrix)
 
 
 def evaluate(scored: DataFrame) -> DataFrame:
@@ -238,12 +239,17 @@ def train_gbt_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def early_stopping_rounds_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Per boosting round: training and validation log loss, and the chosen round."""
+    """Per boosting round: training and validation log loss, validation AUC,
+    and the round chosen by the 20-round patience rule."""
     trained = fit_pipeline(spark, split_frame(spark, folder))
     rep = trained.report
     rows = [(i + 1, float(t), float(v), (i + 1) == rep["best_round"])
             for i, (t, v) in enumerate(zip(rep["train_logloss"], rep["val_logloss"]))]
-    return spark.createDataFrame(rows, "round int, train_logloss double, val_logloss double, is_best boolean")
+    losses = spark.createDataFrame(rows, "round int, train_logloss double, val_logloss double, is_best boolean")
+    val = model.to_vectors(trained.matrix.where(F.col("split") == "validation"))
+    auc = model.auc_each_iteration(rep["full_model"], val, KEY)
+    return (losses.join(auc, "round", "left")
+            .select("round", "train_logloss", "val_logloss", F.col("auc").alias("val_auc"), "is_best"))
 
 
 def top_feature_importances_query(spark: SparkSession, folder: str) -> DataFrame:
