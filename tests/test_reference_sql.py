@@ -29,6 +29,7 @@ QUERIES = {
     "threshold_sweep": scores.threshold_sweep_query,
     "shared_devices_daily": reports.shared_devices_daily_query,
     "fraud_bursts": features.fraud_bursts_query,
+    "merchant_risk_drift": reports.merchant_risk_drift_query,
 }
 TABLES = ["txn_batches", "scored_txn", "merchant_registry", "country_currency", "txn_csv_lines", "txn_json_feed"]
 

@@ -225,6 +225,27 @@ SELECT user_id, arg_min("timestamp", struct_pack(t := t, id := transaction_id))
 FROM s GROUP BY user_id, burst HAVING count(*) >= 2
 """
 
+MERCHANT_RISK_DRIFT_SQL = "WITH " + LATEST_TRANSACTIONS_CTE + """
+, w AS (SELECT merchant_id, CAST(date_trunc('week', timezone('UTC', "timestamp")) AS DATE) AS week_start,
+               count(*)::BIGINT AS labelled, count(*) FILTER (WHERE is_fraud = 1)::BIGINT AS fraud_count
+        FROM latest WHERE merchant_id IS NOT NULL AND "timestamp" IS NOT NULL AND is_fraud IS NOT NULL
+        GROUP BY 1, 2)
+, p AS (SELECT *, (week_start - DATE '1970-01-01') AS d,
+               coalesce(sum(labelled) OVER (PARTITION BY merchant_id ORDER BY (week_start - DATE '1970-01-01')
+                        RANGE BETWEEN 56 PRECEDING AND 7 PRECEDING), 0)::BIGINT AS prior_labelled,
+               coalesce(sum(fraud_count) OVER (PARTITION BY merchant_id ORDER BY (week_start - DATE '1970-01-01')
+                        RANGE BETWEEN 56 PRECEDING AND 7 PRECEDING), 0)::BIGINT AS prior_fraud_count
+        FROM w)
+SELECT merchant_id, week_start, labelled, fraud_count, (fraud_count / labelled)::DOUBLE AS fraud_rate,
+       prior_labelled, prior_fraud_count,
+       (CASE WHEN prior_labelled = 0 THEN NULL ELSE prior_fraud_count / prior_labelled END)::DOUBLE
+         AS prior_fraud_rate,
+       (fraud_count / labelled
+        - CASE WHEN prior_labelled = 0 THEN NULL ELSE prior_fraud_count / prior_labelled END)::DOUBLE
+         AS rate_change
+FROM p
+"""
+
 # Registered query name -> reference SQL.
 REFERENCE_SQL = {
     "dedup_latest_transactions": DEDUP_LATEST_TRANSACTIONS_SQL,
@@ -244,4 +265,5 @@ REFERENCE_SQL = {
     "threshold_sweep": THRESHOLD_SWEEP_SQL,
     "shared_devices_daily": SHARED_DEVICES_DAILY_SQL,
     "fraud_bursts": FRAUD_BURSTS_SQL,
+    "merchant_risk_drift": MERCHANT_RISK_DRIFT_SQL,
 }

@@ -193,3 +193,29 @@ def shared_devices_daily_query(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("users"), F.sum("_tx").alias("tx_count"),
                  F.sum("_fraud").alias("fraud_count"))
             .where(F.col("users") >= 2))
+
+
+# Weeks of history a merchant's weekly fraud rate is compared against.
+DRIFT_WEEKS = 8
+
+
+def merchant_risk_drift_query(spark: SparkSession, folder: str, weeks: int = DRIFT_WEEKS) -> DataFrame:
+    """Per merchant and UTC week (Monday start): labelled transactions, frauds
+    and fraud rate, against the same merchant's rate over the ``weeks`` weeks
+    before, to spot merchants whose risk jumps. The window runs over the small
+    merchant-by-week table, so a busy merchant is one row per week."""
+    df = latest_transactions(spark, folder).where(
+        F.col("merchant_id").isNotNull() & F.col("timestamp").isNotNull() & F.col("is_fraud").isNotNull())
+    day = calendar.utc_day_number(F.col("timestamp"))
+    monday = day - F.pmod(day + F.lit(3), F.lit(7))
+    weekly = (df.groupBy("merchant_id", monday.alias("_monday"))
+              .agg(F.count(F.lit(1)).alias("labelled"), F.count_if(F.col("is_fraud") == 1).alias("fraud_count")))
+    before = Window.partitionBy("merchant_id").orderBy("_monday").rangeBetween(-7 * weeks, -7)
+    prev_l = F.coalesce(F.sum("labelled").over(before), F.lit(0)).cast("long")
+    prev_f = F.coalesce(F.sum("fraud_count").over(before), F.lit(0)).cast("long")
+    out = weekly.select("merchant_id", F.date_from_unix_date("_monday").alias("week_start"), "labelled",
+                        "fraud_count", (F.col("fraud_count") / F.col("labelled")).alias("fraud_rate"),
+                        prev_l.alias("prior_labelled"), prev_f.alias("prior_fraud_count"))
+    prior_rate = F.try_divide(F.col("prior_fraud_count").cast("double"), F.col("prior_labelled"))
+    return out.withColumn("prior_fraud_rate", prior_rate).withColumn(
+        "rate_change", F.col("fraud_rate") - F.col("prior_fraud_rate"))
