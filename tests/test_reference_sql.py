@@ -30,6 +30,7 @@ QUERIES = {
     "shared_devices_daily": reports.shared_devices_daily_query,
     "fraud_bursts": features.fraud_bursts_query,
     "merchant_risk_drift": reports.merchant_risk_drift_query,
+    "shared_ips_daily": reports.shared_ips_daily_query,
 }
 TABLES = ["txn_batches", "scored_txn", "merchant_registry", "country_currency", "txn_csv_lines", "txn_json_feed"]
 

@@ -203,15 +203,17 @@ SELECT l.model_version, t.threshold::DOUBLE AS threshold,
 FROM l, t GROUP BY 1, 2
 """
 
-SHARED_DEVICES_DAILY_SQL = "WITH " + LATEST_TRANSACTIONS_CTE + """
-SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS event_date, device_id,
+SHARED_IDENTIFIER_DAILY_TEMPLATE = """
+SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS event_date, {col},
        count(DISTINCT user_id)::BIGINT AS users, count(*)::BIGINT AS tx_count,
        count(*) FILTER (WHERE is_fraud = 1)::BIGINT AS fraud_count
 FROM latest
-WHERE device_id IS NOT NULL AND user_id IS NOT NULL AND "timestamp" IS NOT NULL
+WHERE {col} IS NOT NULL AND user_id IS NOT NULL AND "timestamp" IS NOT NULL
 GROUP BY 1, 2 HAVING count(DISTINCT user_id) >= 2
 """
 
+SHARED_DEVICES_DAILY_SQL = "WITH " + LATEST_TRANSACTIONS_CTE + SHARED_IDENTIFIER_DAILY_TEMPLATE.format(col="device_id")
+
 FRAUD_BURSTS_SQL = "WITH " + LATEST_TRANSACTIONS_CTE + """
 , f AS (SELECT transaction_id, user_id, "timestamp", amount, floor(epoch("timestamp"))::BIGINT AS t
         FROM latest WHERE is_fraud = 1 AND "timestamp" IS NOT NULL AND user_id IS NOT NULL)
@@ -246,6 +248,8 @@ SELECT merchant_id, week_start, labelled, fraud_count, (fraud_count / labelled):
 FROM p
 """
 
+SHARED_IPS_DAILY_SQL = "WITH " + LATEST_TRANSACTIONS_CTE + SHARED_IDENTIFIER_DAILY_TEMPLATE.format(col="ip_address")
+
 # Registered query name -> reference SQL.
 REFERENCE_SQL = {
     "dedup_latest_transactions": DEDUP_LATEST_TRANSACTIONS_SQL,
@@ -266,4 +270,5 @@ REFERENCE_SQL = {
     "shared_devices_daily": SHARED_DEVICES_DAILY_SQL,
     "fraud_bursts": FRAUD_BURSTS_SQL,
     "merchant_risk_drift": MERCHANT_RISK_DRIFT_SQL,
+    "shared_ips_daily": SHARED_IPS_DAILY_SQL,
 }

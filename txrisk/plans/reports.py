@@ -180,21 +180,33 @@ def category_fraud_rates_query(spark: SparkSession, folder: str) -> DataFrame:
         "merchant_category", "tx_count", "fraud_count", "fraud_rate")
 
 
-def shared_devices_daily_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Devices used by two or more users on the same UTC day, with the number
-    of users, transactions and frauds: a common sign of account takeover or
-    card testing. Distinct users are counted exactly with a two-step
-    aggregation, so a busy device is never collected into one list."""
-    df = latest_transactions(spark, folder).where(
-        F.col("device_id").isNotNull() & F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
-    per_user = (df.groupBy(calendar.utc_date(F.col("timestamp")).alias("event_date"), "device_id", "user_id")
+def shared_identifier_daily(df: DataFrame, column: str) -> DataFrame:
+    """Values of ``column`` (a device or IP address) used by two or more users
+    on the same UTC day, with users, transactions and frauds. Distinct users
+    are counted exactly with a two-step aggregation, so a busy value is never
+    collected into one list."""
+    rows = df.where(F.col(column).isNotNull() & F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
+    per_user = (rows.groupBy(calendar.utc_date(F.col("timestamp")).alias("event_date"), column, "user_id")
                 .agg(F.count(F.lit(1)).alias("_tx"), F.count_if(F.col("is_fraud") == 1).alias("_fraud")))
-    return (per_user.groupBy("event_date", "device_id")
+    return (per_user.groupBy("event_date", column)
             .agg(F.count(F.lit(1)).alias("users"), F.sum("_tx").alias("tx_count"),
                  F.sum("_fraud").alias("fraud_count"))
             .where(F.col("users") >= 2))
 
 
+def shared_devices_daily_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Devices used by two or more users on the same UTC day, with the number
+    of users, transactions and frauds: a common sign of account takeover or
+    card testing."""
+    return shared_identifier_daily(latest_transactions(spark, folder), "device_id")
+
+
+def shared_ips_daily_query(spark: SparkSession, folder: str) -> DataFrame:
+    """IP addresses (exact text) used by two or more users on the same UTC day,
+    with the number of users, transactions and frauds."""
+    return shared_identifier_daily(latest_transactions(spark, folder), "ip_address")
+
+
 # Weeks of history a merchant's weekly fraud rate is compared against.
 DRIFT_WEEKS = 8
 
