@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.llm import decontaminate, html_text, licenses, repeats, toxicity
+from txrisk.llm import decontaminate, html_text, licenses, repeats, simhash, toxicity
 from txrisk.session import table
 
 
@@ -53,3 +53,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     size = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
     return cut.select("doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash fingerprint and near-duplicate group of every document."""
+    return simhash.group_near_duplicates(table(spark, folder, "documents").select("doc_id", "text"))
