@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.llm import decontaminate, html_text, licenses, repeats, simhash, toxicity
+from txrisk.llm import decontaminate, html_text, licenses, packing, repeats, simhash, toxicity
 from txrisk.session import table
 
+TOKENIZER = "word_bpe_49k.json"
+END_ID = 2
+
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document stands in the benchmark, and whether that spoils it."""
@@ -58,3 +63,10 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash fingerprint and near-duplicate group of every document."""
     return simhash.group_near_duplicates(table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Every document's tokens in training sequences. The tokenizer file is looked for in the
+    folder that TOKENIZER_DIR names, unless its path is given."""
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    return packing.pack(table(spark, folder, "documents").select("doc_id", "text"), path, END_ID)
