@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +21,8 @@ from txrisk.session import cut_lineage
 PASSAGE = 100
 GRAM = 32
 SPAN = PASSAGE - GRAM + 1
-#: Bytes of text that are sorted together.
+#: Bytes of text that are cut into runs together, and that are sorted together.
+CHUNK_BYTES = 200_000
 SORTED_BYTES = 4_000_000
 #: The filter of repeated grams has 64 bits for each of them, but no more than 32 MB. If more
 #: grams than that repeat, more unique runs are sorted; none is missed.
@@ -48,16 +50,21 @@ def _mixed(code: np.ndarray, word: np.ndarray) -> np.ndarray:
 def _hash_ranges(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each range of at least eight bytes."""
     words = _words(data)
+    longest = np.argsort(-sizes)
+    starts, sizes = starts[longest], sizes[longest]
     code = _mixed(sizes.astype(np.uint64), words[starts + sizes - 8])
-    for at in range(0, int(sizes.max(initial=0)) - 7, 8):
-        inside = np.flatnonzero(sizes >= at + 8) if at + 8 > sizes.min() else slice(None)
-        code[inside] = _mixed(code[inside], words[starts[inside] + at])
-    return code
-
-
-def runs_of(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The runs of passages of one text: first passage, number of passages, hash of the gram, and
-    whether the gram occurs again within the run, as in text that repeats itself at once."""
+    for at in range(0, int(sizes[0]) - 7 if len(sizes) else 0, 8):
+        inside = int(np.searchsorted(-sizes, -(at + 8), "right"))
+        code[:inside] = _mixed(code[:inside], words[starts[:inside] + at])
+    out = np.empty_like(code)
+    out[longest] = code
+    return out
+
+
+def runs_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The runs of passages of the texts that lie between ``offsets``: first passage, number of
+    passages, hash of the gram, and whether the gram occurs again within the run, as in text that
+    repeats itself at once."""
     if len(data) < PASSAGE:
         none = np.empty(0, np.int64)
         return none, none, none.astype(np.uint64), none.astype(bool)
@@ -67,18 +74,34 @@ def runs_of(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
         code = (code[:-size] * _MIX32 + code[size:]) * _MIX32
         code ^= code >> np.uint32(15)
         size *= 2
-    least, size = code, 1
+    least = _over_window(np.minimum, code)
+    fresh = np.ones(len(least), bool)
+    fresh[1:] = least[1:] != least[:-1]
+    fresh[offsets[:-1][offsets[:-1] < len(least)]] = True
+    for begin, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+        fresh[max(end - PASSAGE + 1, begin):end] = False  # a passage would reach into the next text
+    starts = np.flatnonzero(fresh)
+    ends = offsets[np.searchsorted(offsets, starts, "right")] - PASSAGE + 1
+    ends[:-1] = np.minimum(ends[:-1], starts[1:])
+    # a gram is the least of a window if the greatest least of all its windows is its own
+    around = np.full(len(code) + SPAN - 1, 0, np.uint32)
+    around[SPAN - 1:SPAN - 1 + len(least)] = least
+    chosen = np.flatnonzero(_over_window(np.maximum, around) == code)
+    places = np.sort((code[chosen].astype(np.uint64) << np.uint64(32)) | chosen.astype(np.uint64))
+    value = least[starts].astype(np.uint64) << np.uint64(32)
+    first = places[np.searchsorted(places, value | starts.astype(np.uint64))]
+    last = places[np.searchsorted(places, value | (ends + SPAN - 2).astype(np.uint64), "right") - 1]
+    at = (first & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    return starts, ends - starts, _hash_ranges(data, at, np.full(len(at), GRAM)), first != last
+
+
+def _over_window(choose: np.ufunc, values: np.ndarray) -> np.ndarray:
+    """The least or greatest of every ``SPAN`` consecutive values."""
+    count, size = len(values) - SPAN + 1, 1
     while 2 * size <= SPAN:
-        least = np.minimum(least[:-size], least[size:])
+        values = choose(values[:-size], values[size:])
         size *= 2
-    count = len(data) - PASSAGE + 1
-    least = np.minimum(least[:count], least[SPAN - size:SPAN - size + count])
-    starts = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
-    counts = np.diff(np.append(starts, count))
-    at = starts + np.argmin(code[starts[:, None] + np.arange(SPAN)], axis=1)
-    ends = starts + counts + SPAN - 2
-    last = ends - np.argmin(code[ends[:, None] - np.arange(SPAN)], axis=1)
-    return starts, counts, _hash_ranges(data, at, np.full(len(at), GRAM)), last != at
+    return choose(values[:count], values[SPAN - size:SPAN - size + count])
 
 
 def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -105,46 +128,57 @@ class _Shared:
 
 def _runs(batches: Iterator[pa.RecordBatch], shared: _Shared | None, texts: bool) -> Iterator[pa.RecordBatch]:
     """Rows for the runs of documents: grams and hashes alone, or those of shared grams with
-    their places and, if asked for, their texts."""
+    their places and, if asked for, their texts. Of equal runs in the same rows of text only the
+    first one is given with its text, and how many there are."""
     for batch in batches:
-        parts: list[tuple] = []
-        size = 0
         ids, marks, column = batch.column(0), batch.column(1).to_numpy(zero_copy_only=False), batch.column(2)
-        for row in range(batch.num_rows):
-            data = np.frombuffer(column[row].as_buffer() or b"", np.uint8)
-            starts, counts, grams, again = runs_of(data)
+        edges = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1].astype(np.int64)
+        whole = np.frombuffer(column.buffers()[2] or b"", np.uint8)
+        row = 0
+        while row < len(column):
+            end = min(max(int(np.searchsorted(edges, edges[row] + CHUNK_BYTES)), row + 1), len(column))
+            data, offsets = whole[edges[row]:edges[end]], edges[row:end + 1] - edges[row]
+            starts, counts, grams, again = runs_of(data, offsets)
             if shared is None:
                 starts, counts, grams = (np.append(x, x[again]) for x in (starts, counts, grams))
             elif len(starts):
                 kept = shared.has(grams)
-                starts, counts, grams = starts[kept], counts[kept], grams[kept]
+                starts, counts, grams, again = starts[kept], counts[kept], grams[kept], again[kept]
                 alone = np.isin(grams, shared.common)
                 if alone.any():
                     each = np.where(alone, counts, 1)
                     step = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
-                    starts, grams = np.repeat(starts, each) + step, np.repeat(grams, each)
+                    starts, grams, again = np.repeat(starts, each) + step, np.repeat(grams, each), np.repeat(again, each)
                     alone, counts = np.repeat(alone, each), np.where(np.repeat(alone, each), 1, np.repeat(counts, each))
                     grams[alone] = _hash_ranges(data, starts[alone], np.full(alone.sum(), PASSAGE))
             if len(starts):
-                sizes = counts + PASSAGE - 1
-                found = [grams.view(np.int64), _hash_ranges(data, starts, sizes).view(np.int64)]
-                if shared is not None:
-                    found += [np.full(len(starts), row), starts, counts]
-                if texts:
-                    found += [_gather(data, starts, sizes)[0]]
-                parts.append(tuple(found))
-                size += int(sizes.sum()) if texts else len(starts)
-            if parts and (size > SORTED_BYTES or row == batch.num_rows - 1):
-                columns = [np.concatenate(x) for x in zip(*parts)]
-                out = [pa.array(columns[0]), pa.array(columns[1])]
-                if shared is not None:
-                    rows = columns[2]
-                    out += [ids.take(pa.array(rows)), pa.array(marks[rows]), pa.array(columns[3]), pa.array(columns[4])]
-                if texts:
-                    out.append(_binary(columns[5], np.concatenate(([0], np.cumsum(columns[4] + PASSAGE - 1)))))
-                names = ["gram", "run", "doc", "mark", "start", "passages", "bytes"]
-                yield pa.RecordBatch.from_arrays(out, names[:len(out)])
-                parts, size = [], 0
+                yield _rows(data, offsets, starts, counts, grams, again, ids.slice(row), marks[row:],
+                            shared is not None, texts)
+            row = end
+
+
+def _rows(data, offsets, starts, counts, grams, again, ids, marks, places: bool, texts: bool) -> pa.RecordBatch:
+    run = _hash_ranges(data, starts, counts + PASSAGE - 1)
+    if not places:
+        return pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(run.view(np.int64))], ["gram", "run"])
+    rows = np.searchsorted(offsets, starts, "right") - 1
+    copies = np.ones(len(run), np.int64)
+    if texts:
+        order = np.lexsort((starts - offsets[rows], marks[rows], _ranks(ids.slice(0, len(offsets) - 1))[rows], run, grams))
+        fresh = np.flatnonzero(np.concatenate(([True], (run[order][1:] != run[order][:-1]) |
+                                               (grams[order][1:] != grams[order][:-1]))))
+        copies, order = np.diff(np.append(fresh, len(order))), order[fresh]
+        rows, starts, counts, grams, run, again = (x[order] for x in (rows, starts, counts, grams, run, again))
+    out = {"gram": grams.view(np.int64), "run": run.view(np.int64), "doc": ids.take(pa.array(rows)), "mark": marks[rows],
+           "start": starts - offsets[rows], "passages": counts}
+    if texts:
+        out |= {"again": again, "places": copies, "bytes": _binary(*_gather(data, starts, counts + PASSAGE - 1))}
+    return pa.RecordBatch.from_pydict({k: pa.array(v) if isinstance(v, np.ndarray) else v for k, v in out.items()})
+
+
+def _ranks(keys: pa.Array) -> np.ndarray:
+    """The place of each key in their order, NULL first; equal keys have the same."""
+    return np.asarray(pa.compute.rank(keys, sort_keys="ascending", null_placement="at_start", tiebreaker="dense"))
 
 
 def equal_passages(data: np.ndarray, starts: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -159,7 +193,7 @@ def equal_passages(data: np.ndarray, starts: np.ndarray, left: np.ndarray) -> tu
     if not len(position):
         return position, position
     first = _words(data).byteswap()[position]
-    order = np.argsort(first, kind="stable")
+    order = np.argsort(first)
     position, first = position[order], first[order]
     bucket = np.zeros(len(data), np.int64)
     begins = np.concatenate(([True], first[1:] != first[:-1]))
@@ -173,7 +207,7 @@ def equal_passages(data: np.ndarray, starts: np.ndarray, left: np.ndarray) -> tu
         if depth == PASSAGE or not len(position):
             break
         key = (bucket[position] << 32) | bucket[position + longer - depth]
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         position, key = position[order], key[order]
         begins = np.concatenate(([True], key[1:] != key[:-1]))
         old = key >> 32
@@ -208,30 +242,33 @@ def _sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compare(table: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Sort the passages of whole gram buckets. A run alone in its bucket is done, unless it
+    repeats itself."""
     table = table.combine_chunks()
-    texts = table.column("bytes").combine_chunks()
-    texts = texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts
-    sizes = pa.compute.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
-    data = np.frombuffer(b"".join(texts.to_pylist()), np.uint8)
+    grams = table.column("gram").to_numpy()
+    border = np.concatenate(([True], grams[1:] != grams[:-1], [True]))
+    several = ~(border[1:] & border[:-1]) | table.column("again").to_numpy()
+    chosen = np.flatnonzero(several)
+    texts = table.column("bytes").take(pa.array(chosen)).to_pylist()
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    data = np.frombuffer(b"".join(texts), np.uint8)
     offsets = np.concatenate(([0], np.cumsum(sizes)))
     left = np.repeat(offsets[1:], sizes) - np.arange(len(data))
     position, bucket = equal_passages(data, np.flatnonzero(left >= PASSAGE), left)
     run = np.searchsorted(offsets, position, "right") - 1
-    doc = pa.compute.rank(table.column("doc"), sort_keys="ascending", null_placement="at_start", tiebreaker="dense")
-    doc = np.asarray(doc)[run]
-    mark, start = (table.column(c).to_numpy()[run] for c in ("mark", "start"))
+    doc = _ranks(table.column("doc").combine_chunks())[chosen[run]]
+    mark, start = (table.column(c).to_numpy()[chosen[run]] for c in ("mark", "start"))
     order = np.lexsort((start + position - offsets[run], mark, doc, bucket))
-    again = np.concatenate(([False], bucket[order][1:] == bucket[order][:-1]))
-    later = np.sort(position[order[again]])
+    later = np.sort(position[order[1:][bucket[order][1:] == bucket[order][:-1]]])
     run = np.searchsorted(offsets, later, "right") - 1
-    fresh = np.concatenate(([True], (later[1:] != later[:-1] + 1) | (run[1:] != run[:-1])))[:len(later)]
-    begin, end = later[fresh], later[np.append(fresh[1:], True)[:len(later)]] + 1
-    owner = run[fresh]
-    bounds = np.searchsorted(owner, np.arange(table.num_rows + 1)).astype(np.int32)
-    pairs = np.stack((begin - offsets[owner], end - offsets[owner]), axis=1).astype(np.int32).ravel()
+    breaks = np.flatnonzero((later[1:] != later[:-1] + 1) | (run[1:] != run[:-1])) + 1
+    first, last = np.append(0, breaks)[:len(later)], np.append(breaks, len(later))[:len(later)] - 1
+    owner = run[first]
+    pairs = np.stack((later[first] - offsets[owner], later[last] + 1 - offsets[owner]), axis=1).astype(np.int32).ravel()
+    bounds = np.searchsorted(chosen[owner], np.arange(table.num_rows + 1)).astype(np.int32)
     early = pa.ListArray.from_arrays(pa.array(2 * bounds), pa.array(pairs))
     matter = (table.column("places").to_numpy() > 1) | (np.diff(bounds) > 0)
-    out = table.drop_columns(["bytes", "places"]).append_column("early", early)
+    out = table.select(["gram", "run", "doc", "mark", "start"]).append_column("early", early)
     yield from out.filter(pa.array(matter)).to_batches()
 
 
@@ -276,11 +313,11 @@ def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     shared = docs.sparkSession.sparkContext.broadcast(_shared_grams(
         given.mapInArrow(lambda b: _runs(b, None, False), "gram long, run long")))
     place = f"gram long, run long, doc {kind}, mark int, start long, passages long"
-    runs = given.mapInArrow(lambda b: _runs(b, shared.value, True), f"{place}, bytes binary")
-    distinct = runs.groupBy("gram", "run").agg(
-        F.min(F.struct("doc", "mark", "start")).alias("first"), F.count(F.lit(1)).alias("places"),
-        F.first("bytes").alias("bytes")).select("gram", "run", "first.*", "places", "bytes")
-    early = distinct.repartition("gram").sortWithinPartitions("gram").mapInArrow(
+    runs = given.mapInArrow(lambda b: _runs(b, shared.value, True), f"{place}, again boolean, places long, bytes binary")
+    distinct = runs.repartition("gram").groupBy("gram", "run").agg(
+        F.min(F.struct("doc", "mark", "start")).alias("first"), F.sum("places").alias("places"),
+        F.max("again").alias("again"), F.first("bytes").alias("bytes")).select("gram", "run", "first.*", "places", "again", "bytes")
+    early = distinct.sortWithinPartitions("gram").mapInArrow(
         _sorted_runs, f"gram long, run long, doc {kind}, mark int, start long, early array<int>")
     early = early.select("gram", "run", F.struct("doc", "mark", "start").alias("first"), "early")
     places = given.mapInArrow(lambda b: _runs(b, shared.value, False), place)
