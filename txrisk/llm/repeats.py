@@ -31,6 +31,8 @@ FILTER_SLICES = 256
 #: A gram in so many places, or a millionth of all, has its passages dealt out one by one if
 #: its surroundings differ.
 COMMON_PLACES = 1000
+#: A table of whole texts that repeat is sent to all tasks up to so many rows of 40 bytes.
+BROADCAST_ROWS = 1_000_000
 COMMON_SHARE = 1e-6
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -300,6 +302,25 @@ def _shared_grams(runs: DataFrame) -> _Shared:
     return _Shared(whole, np.array([r[0] for r in common.select("gram").collect()], np.int64).view(np.uint64))
 
 
+def _split_copies(given: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The repeats of documents whose whole text occurs earlier, and all other documents.
+
+    Every passage of a copy begins earlier, and whatever it shares with later documents its
+    original shares as well; so copies need not be looked at again.
+    """
+    same = {"code": F.xxhash64("text"), "size": F.octet_length("text").cast("long")}
+    texts = cut_lineage(given.select("doc", "mark", *[v.alias(k) for k, v in same.items()])
+                        .groupBy("code", "mark", "size").agg(F.min(F.struct("doc")).alias("first"), F.count(F.lit(1)).alias("n"))
+                        .where("n > 1").drop("n"))
+    if texts.count() <= BROADCAST_ROWS:
+        texts = F.broadcast(texts)
+    met = given.withColumns(same).join(texts, ["code", "mark", "size"], "left")
+    is_copy = F.col("first").isNotNull() & ~F.struct("doc").eqNullSafe(F.col("first"))
+    copies = met.where(is_copy & (F.col("size") >= PASSAGE)).select("doc", "mark", F.array(F.struct(
+        F.lit(0).cast("long").alias("start"), F.col("size").alias("end"))).alias("repeats")).distinct()
+    return copies, met.where(~is_copy).select("doc", "mark", "text")
+
+
 def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The byte ranges of every document that belong to passages which also begin earlier.
 
@@ -307,8 +328,8 @@ def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     and ``repeats``, an array of ranges [start, end) that may overlap, for documents that have
     any.
     """
-    given = docs.select(F.col(key).alias("doc"), F.hash(text).alias("mark"),
-                        F.coalesce(F.col(text), F.lit("")).alias("text"))
+    whole, given = _split_copies(docs.select(F.col(key).alias("doc"), F.hash(text).alias("mark"),
+                                             F.coalesce(F.col(text), F.lit("")).alias("text")))
     kind = given.schema["doc"].dataType.simpleString()
     shared = docs.sparkSession.sparkContext.broadcast(_shared_grams(
         given.mapInArrow(lambda b: _runs(b, None, False), "gram long, run long")))
@@ -324,12 +345,13 @@ def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     is_first = F.struct("doc", "mark", "start").eqNullSafe(F.col("first"))
     own = F.transform(F.sequence(F.lit(0), F.size("early") - 2, F.lit(2)), lambda i: F.struct(
         F.get("early", i).cast("long").alias("a"), F.get("early", i + 1).cast("long").alias("b")))
-    whole = F.array(F.struct(F.lit(0).cast("long").alias("a"), F.col("passages").alias("b")))
+    everything = F.array(F.struct(F.lit(0).cast("long").alias("a"), F.col("passages").alias("b")))
     ranges = places.join(early, ["gram", "run"]).where(~is_first | (F.size("early") > 0)).select(
-        "doc", "mark", "start", F.inline(F.when(is_first, own).otherwise(whole)))
-    return ranges.groupBy("doc", "mark").agg(F.collect_list(F.struct(
+        "doc", "mark", "start", F.inline(F.when(is_first, own).otherwise(everything)))
+    found = ranges.groupBy("doc", "mark").agg(F.collect_list(F.struct(
         (F.col("start") + F.col("a")).alias("start"),
-        (F.col("start") + F.col("b") + (PASSAGE - 1)).alias("end"))).alias("repeats")).withColumnRenamed("doc", key)
+        (F.col("start") + F.col("b") + (PASSAGE - 1)).alias("end"))).alias("repeats"))
+    return found.unionByName(whole).withColumnRenamed("doc", key)
 
 
 def _cut(text: str | None, ranges: np.ndarray | None) -> tuple[bytes, list[dict]]:
