@@ -28,9 +28,10 @@ SORTED_BYTES = 4_000_000
 #: grams than that repeat, more unique runs are sorted; none is missed.
 FILTER_BITS = 28
 FILTER_SLICES = 256
-#: A gram in so many places, or a millionth of all, has its passages dealt out one by one if
-#: its surroundings differ.
-COMMON_PLACES = 1000
+#: A gram in more places than are sorted together, and in more than this share of all, has its
+#: passages dealt out one by one if its surroundings differ.
+COMMON_PLACES = SORTED_BYTES // (PASSAGE + GRAM)
+COMMON_SHARE = 1e-7
 #: A table of whole texts that repeat is sent to all tasks up to so many rows of 40 bytes.
 BROADCAST_ROWS = 1_000_000
 COMMON_SHARE = 1e-6
