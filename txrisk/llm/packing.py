@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import json
+import os
 import re
+import struct
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -21,7 +24,8 @@ SEQUENCE_TOKENS = 4096
 STEP = 16
 #: Rows of one length are ranked in so many slices.
 SLICES = 1024
-CACHED_CHUNKS = 500_000
+CACHED_CHUNKS = 300_000
+WORD_END = "\0"
 MOST_ROUNDS = 5000
 PIECES = "array<struct<start: long, length: long, crc32: long>>"
 
@@ -29,12 +33,17 @@ PIECES = "array<struct<start: long, length: long, crc32: long>>"
 class ChunkEncoder:
     """Encodes texts chunk by chunk, where a chunk is what stands between white space.
 
-    It gives the tokenizer's own ids for tokenizers that drop white space and never join what
-    it separates. Chunks stay known between texts until too many are held.
+    It gives the tokenizer's own ids for lower-casing byte-level tokenizers that mark word ends,
+    drop white space and never join what it separates. Chunks stay known between texts until too
+    many are held. Words of Latin letters are merged by tiktoken from the same vocabulary, which
+    is several times faster; the tokenizer itself encodes all else.
     """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
+        model = json.loads(definition)["model"]
+        self.merges = tiktoken.Encoding("words", pat_str=r"(?s).+", special_tokens={},
+                                        mergeable_ranks=word_ranks(model["vocab"], model["end_of_word_suffix"]))
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -54,19 +63,31 @@ class ChunkEncoder:
         return text.split()
 
     def _learn(self, new: set[str]) -> None:
-        """Words that differ only in the mark at their end are encoded once."""
-        ended = {c for c in new if c[-1] in ".," and c[:-1].isalnum()}
-        whole = list((new - ended) | ({c[:-1] for c in ended} | {c[-1] for c in ended}) - self.known.keys())
-        for chunk, found in zip(whole, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)):
-            self.known[chunk] = np.array(found.ids, "<u4").tobytes()
-        for chunk in ended:
-            self.known[chunk] = self.known[chunk[:-1]] + self.known[chunk[-1]]
-
-
-@lru_cache(maxsize=1)
-def encoder(definition: str) -> ChunkEncoder:
-    """The encoder of this process; it keeps its chunks from one task to the next."""
-    return ChunkEncoder(definition)
+        rest = []
+        marks = {m: self._ids([m])[0] for m in ".,"}
+        for chunk in new:
+            mark = marks.get(chunk[-1], b"")
+            word = (chunk[:-1] if mark else chunk).lower()
+            if word.isalpha() and max(word) < "\u0250":
+                found = self.merges.encode_ordinary(word + WORD_END)
+                self.known[chunk] = struct.pack(f"<{len(found)}I", *found) + mark
+            else:
+                rest.append(chunk)
+        self.known.update(zip(rest, self._ids(rest)))
+
+    def _ids(self, chunks: list[str]) -> list[bytes]:
+        return [np.array(found.ids, "<u4").tobytes()
+                for found in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+
+
+def word_ranks(vocabulary: dict[str, int], suffix: str) -> dict[bytes, int]:
+    """The vocabulary as bytes, with ``WORD_END`` for the suffix of word ends. A byte that is no
+    printable character is written as one of the characters from 256 on, in order."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    byte_of = {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
+    return {bytes(byte_of[c] for c in token.removesuffix(suffix)) + WORD_END.encode() * token.endswith(suffix): number
+            for token, number in vocabulary.items()}
 
 
 def cut_pieces(ids: bytes, size: int) -> list[dict]:
@@ -164,7 +185,8 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int, key: str = "doc_id",
 
     @F.pandas_udf(f"tokens long, pieces {PIECES}")
     def cut(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        own = encoder(definition.value)
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already share the cores
+        own = ChunkEncoder(definition.value)
         for batch in texts:
             rows = []
             for at in range(0, len(batch), 500):

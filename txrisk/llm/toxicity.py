@@ -25,7 +25,7 @@ TOXIC_WEIGHT = 0.4
 TRAIN_ROWS = 2000
 TRAIN_CHARS = 20_000
 THRESHOLD = 0.7
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 CHUNK_CHARS = 2_000_000
 
 _PUNCTUATION = bytes(32 if chr(b) in string.punctuation else b for b in range(256))
