@@ -19,6 +19,7 @@ from txrisk.session import run_dir, table
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity classifier does not reject. It is fitted on those labelled
     documents that are not held out. NULL and empty texts stay."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", queries.BATCH_ROWS)
     labels = table(spark, folder, "labels").where(~queries.is_held_out("doc_id"))
     model = toxicity.fit_on(docs, labels)
     scored = toxicity.score_toxicity(docs, model, score="_toxicity")

@@ -146,4 +146,5 @@ def scan_licenses(docs: DataFrame, text: str = "text", licenses: str = "licenses
         for batch in texts:
             yield pd.Series([scan_text(t, index, coverage) for t in batch], dtype=object)
 
-    return docs.withColumn(licenses, scanned(F.col(text)))
+    once = scanned.asNondeterministic()  # else texts are scanned again where only those with a match are read
+    return docs.withColumn(licenses, once(F.col(text)))

@@ -194,7 +194,8 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int, key: str = "doc_id",
                          for ids in own.encode([t or "" for t in batch[at:at + 500]])]
             yield pd.DataFrame(rows, columns=["tokens", "pieces"])
 
-    return docs.select(key, cut(F.col(text)).alias("cut")).select(key, "cut.*")
+    once = cut.asNondeterministic()  # else the texts are encoded again for each field that is read
+    return docs.select(key, once(F.col(text)).alias("cut")).select(key, "cut.*")
 
 
 def pack(docs: DataFrame, tokenizer: str, end_id: int, key: str = "doc_id", text: str = "text",

@@ -14,9 +14,19 @@ TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 
 
+#: Rows of text that Python gets at a time. Texts may be long, and executors small.
+BATCH_ROWS = "2000"
+
+
+def texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents' ids and texts. From here on the session hands text to Python in small batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    return table(spark, folder, "documents").select("doc_id", "text")
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document stands in the benchmark, and whether that spoils it."""
-    found = decontaminate.find_benchmark_text(table(spark, folder, "documents").select("doc_id", "text"),
+    found = decontaminate.find_benchmark_text(texts(spark, folder),
                                               table(spark, folder, "benchmark"))
     hit = F.col("contamination")
     return found.select("doc_id", hit["n_words"].alias("n_words"), hit["n_hit"].alias("n_hit"),
@@ -33,7 +43,7 @@ def page_articles(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Every license notice in every document, with its coverage and place."""
-    found = licenses.scan_licenses(table(spark, folder, "documents").select("doc_id", "text"))
+    found = licenses.scan_licenses(texts(spark, folder))
     return found.select("doc_id", F.inline("licenses"))
 
 
@@ -45,7 +55,7 @@ def is_held_out(key: str) -> Column:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document, by a classifier fitted on labelled documents that are
     not held out."""
-    docs = table(spark, folder, "documents").select("doc_id", "text")
+    docs = texts(spark, folder)
     labels = table(spark, folder, "labels").where(~is_held_out("doc_id"))
     scored = toxicity.score_toxicity(docs, toxicity.fit_on(docs, labels), score="score")
     return scored.select("doc_id", is_held_out("doc_id").alias("held_out"), "score",
@@ -54,7 +64,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the passages that occur earlier in the corpus."""
-    cut = repeats.remove_repeats(table(spark, folder, "documents").select("doc_id", "text"))
+    cut = repeats.remove_repeats(texts(spark, folder))
     size = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
     return cut.select("doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
@@ -62,11 +72,11 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash fingerprint and near-duplicate group of every document."""
-    return simhash.group_near_duplicates(table(spark, folder, "documents").select("doc_id", "text"))
+    return simhash.group_near_duplicates(texts(spark, folder))
 
 
 def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Every document's tokens in training sequences. The tokenizer file is looked for in the
     folder that TOKENIZER_DIR names, unless its path is given."""
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
-    return packing.pack(table(spark, folder, "documents").select("doc_id", "text"), path, END_ID)
+    return packing.pack(texts(spark, folder), path, END_ID)

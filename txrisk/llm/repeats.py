@@ -23,14 +23,14 @@ GRAM = 32
 SPAN = PASSAGE - GRAM + 1
 #: Bytes of text that are cut into runs together, and that are sorted together.
 CHUNK_BYTES = 200_000
-SORTED_BYTES = 4_000_000
+SORTED_BYTES = 1_000_000
 #: The filter of repeated grams has 64 bits for each of them, but no more than 32 MB. If more
 #: grams than that repeat, more unique runs are sorted; none is missed.
 FILTER_BITS = 28
 FILTER_SLICES = 256
-#: A gram in more places than are sorted together, and in more than this share of all, has its
+#: A gram in more places than this (4 MB of text), and in more than this share of all, has its
 #: passages dealt out one by one if its surroundings differ.
-COMMON_PLACES = SORTED_BYTES // (PASSAGE + GRAM)
+COMMON_PLACES = 30_000
 COMMON_SHARE = 1e-7
 #: A table of whole texts that repeat is sent to all tasks up to so many rows of 40 bytes.
 BROADCAST_ROWS = 1_000_000
