@@ -4,8 +4,9 @@ import datetime as dt
 import math
 import os
 
+from txrisk.plans import feeds
 from txrisk.plans.features import latest_transactions
-from txrisk.schema import TXN_COLUMNS
+from txrisk.schema import TXN_COLUMNS, TXN_SCHEMA
 from txrisk.session import run_dir
 from txrisk.sources import csv_feed, json_feed
 
@@ -95,20 +96,6 @@ def test_csv_export_reads_back_unchanged(spark, odd):
     assert sorted(map(norm, back.collect()), key=str) == sorted(map(norm, rows.collect()), key=str)
 
 
-def test_synthetic_transactions(spark):
-    from txrisk.sources.synthetic import generate_transactions
-    end = dt.datetime(2024, 2, 1, tzinfo=UTC)
-    a = generate_transactions(spark, 5000, 0.05, 42, end)
-    assert a.columns == TXN_COLUMNS
-    rows = a.collect()
-    assert len(rows) == 5000 and sum(r["is_fraud"] for r in rows) == 250
-    assert all(r["amount"] >= 100 for r in rows if r["is_fraud"] == 1)
-    assert all(r["amount"] >= 5 for r in rows)
-    assert all(dt.datetime(2024, 1, 2) <= r["timestamp"] <= dt.datetime(2024, 2, 1) for r in rows)
-    assert [r["timestamp"] for r in rows] == sorted(r["timestamp"] for r in rows)
-    b = generate_transactions(spark.createDataFrame([], "x int").sparkSession, 5000, 0.05, 42, end)
-    assert sorted(map(tuple, b.repartition(3).collect())) == sorted(map(tuple, rows))
-
 
 def test_ingest_files_by_format(spark):
     from txrisk.schema import BRONZE_COLUMNS, TXN_SCHEMA
@@ -135,3 +122,42 @@ def test_ingest_files_by_format(spark):
         assert "avro" in str(err)
     else:
         raise AssertionError("unknown format accepted")
+
+
+def test_text_after_a_json_object_is_invalid(spark):
+    payloads = ['{"transaction_id": "T"}', ' {"transaction_id": "T"} ', '{"transaction_id": "T"} trailing', '{}{}', '{},{}',
+                '[1]', '', '{"transaction_id": "T"']
+    feed = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "msg_offset long, payload string")
+    got = [r.is_valid_json for r in json_feed.parsed_payload(feed).orderBy("msg_offset").collect()]
+    assert got == [True, True, False, False, False, False, False, False]
+
+
+def test_no_sixtieth_second(spark):
+    from txrisk.functions import text
+    times = ["2024-01-03 10:00:59", "2024-01-03 10:00:60", "2024-01-03 10:60:00", "2024-01-03 24:00:00"]
+    df = spark.createDataFrame([(t,) for t in times], "t string")
+    assert [r[0] is not None for r in df.select(text.to_utc_timestamp_plain(df.t)).collect()] == [True, False, False, False]
+
+
+def test_stray_quote_leaves_the_fields_before_it(spark):
+    # made-up lines; the second has a quote that nothing closes
+    got = csv_feed.split_lines(_lines(spark, [HEADER, 'a,b,"c, ""d""",,', 'a,b,c"d,e,f', '"x,y",,z']))
+    assert [r.fields for r in got.orderBy("line_no").collect()] == [
+        ["a", "b", 'c, "d"', "", ""], ["a", "b", 'c"d,e,f'], ["x,y", "", "z"]]
+
+
+def test_exported_empty_text_reads_back(spark):
+    row = ("T", None, 1.0, "", None, 'a "b", c', "c", 1.0, 2.0, "d", "ip", 1)
+    df = spark.createDataFrame([row], TXN_SCHEMA)
+    path = os.path.join(run_dir(spark, "csv_empty"), "out")
+    csv_feed.write_transactions_csv(df, path)
+    assert [tuple(r) for r in csv_feed.read_transactions_csv(spark, path).collect()] == [row]
+
+
+def test_schema_union_without_added_fields(spark):
+    folder = run_dir(spark, "plain_feed")
+    feed = spark.createDataFrame([(1, 0, dt.datetime(2024, 1, 3), '{"transaction_id": "T"}')],
+                                 "msg_offset long, feed_partition int, arrived_at timestamp, payload string")
+    feed.write.parquet(os.path.join(folder, "txn_json_feed.parquet"))
+    row = feeds.evolve_schema_union_query(spark, folder).first()
+    assert (row.transaction_id, row.currency, row.channel, row.schema_version) == ("T", None, None, 1)

@@ -55,5 +55,17 @@ def test_upsert_equals_full_rebuild(spark, odd):
         map(_plain, full.select(*cols).collect()), key=str)
 
 
+def test_upsert_empties_a_replaced_partition(spark, odd):
+    bronze = layers.bronze_rows(spark, odd).where(F.col("transaction_id").isNotNull()).limit(50)
+    bronze = spark.createDataFrame(bronze.dropDuplicates(["transaction_id"]).collect(), bronze.schema)
+    later = bronze.withColumns({"amount": F.lit(1.0), "ingestion_timestamp": F.col("ingestion_timestamp") + F.expr("INTERVAL 90 DAYS")})
+    path = os.path.join(run_dir(spark, "upsert_test"), "silver")
+    cleanse.cleanse(bronze, dt.datetime(2024, 4, 1)).write.partitionBy("processing_date").parquet(path)
+    for _ in range(2):
+        layers.upsert_silver(spark, path, later, dt.datetime(2024, 7, 1))
+        stored = spark.read.parquet(path).select("transaction_id", "amount").collect()
+        assert sorted(map(tuple, stored)) == sorted((r.transaction_id, 1.0) for r in bronze.collect())
+
+
 def _plain(row):
     return tuple("nan" if isinstance(v, float) and v != v else v for v in row)

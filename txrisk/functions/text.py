@@ -8,9 +8,9 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # A whole integer.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # yyyy-MM-dd HH:mm:ss with an optional fraction of 1 to 6 digits.
-TS_SPACE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2}(\.[0-9]{1,6})?)$"
+TS_SPACE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-5][0-9]):([0-5][0-9](\.[0-9]{1,6})?)$"
 # The same with a space or T between date and time, and an optional trailing Z.
-TS_ISO_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-9]{2}(\.[0-9]{1,6})?)Z?$"
+TS_ISO_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-5][0-9]):([0-5][0-9](\.[0-9]{1,6})?)Z?$"
 
 
 def to_double_strict(text: Column) -> Column:

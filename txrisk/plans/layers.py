@@ -245,7 +245,7 @@ def upsert_silver(spark: SparkSession, silver_path: str, batch_bronze: DataFrame
     replaced_dates = (matched.join(changed.select(F.col(key).alias("_ck")),
                                    matched[key].eqNullSafe(F.col("_ck")), "left_semi")
                       .select("processing_date"))
-    touched = replaced_dates.unionByName(changed.select("processing_date")).distinct()
+    touched = cut_lineage(replaced_dates.unionByName(changed.select("processing_date")).distinct())
     kept = (current.join(touched, "processing_date", "left_semi")
             .join(changed.select(F.col(key).alias("_ck")),
                   current[key].eqNullSafe(F.col("_ck")), "left_anti"))
@@ -256,6 +256,11 @@ def upsert_silver(spark: SparkSession, silver_path: str, batch_bronze: DataFrame
     (rewrite.observe(obs, F.count(F.lit(1)).alias("rows"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("processing_date").parquet(silver_path))
+    # Only dates with rows are overwritten; a date that lost all of them gets an empty table.
+    emptied = touched.join(rewrite.select("processing_date").distinct(), "processing_date", "left_anti")
+    for (date,) in emptied.where("processing_date is not null").collect():
+        (rewrite.drop("processing_date").limit(0).write.mode("overwrite")
+         .parquet(os.path.join(silver_path, f"processing_date={date}")))
     total_changed = changed.count()
     report = {"inserted": inserted, "updated": total_changed - inserted, "rows_rewritten": obs.get["rows"]}
     log.info("upsert into %s: %s", silver_path, report)

@@ -19,8 +19,9 @@ from txrisk.sources import bronze as bronze_io
 
 log = logging.getLogger(__name__)
 
-# Split on commas that are outside double quotes.
-FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field and the comma after it, from the left; commas between double quotes belong to the field.
+FIELD = r'\G((?:[^",]++|"[^"]*+")*+),'
+FIELD_END = "\x01"
 NUMERIC_KINDS = {"double", "int", "timestamp"}
 
 
@@ -41,7 +42,8 @@ def split_lines(lines: DataFrame) -> DataFrame:
     empty lines. Adds ``fields`` (array of unquoted texts) and ``clean``."""
     df = lines.withColumn("clean", clean_line(F.col("line")))
     df = df.where((F.col("line_no") != 1) & (F.col("clean") != ""))
-    return df.withColumn("fields", F.transform(F.split("clean", FIELD_SPLIT, -1), unquote))
+    return df.withColumn("fields", F.transform(
+        F.split(F.regexp_replace("clean", FIELD, f"$1{FIELD_END}"), FIELD_END, -1), unquote))
 
 
 def _kind(dtype) -> str:
@@ -180,5 +182,8 @@ def write_transactions_csv(df: DataFrame, path: str) -> None:
 
 def read_transactions_csv(spark, path: str) -> DataFrame:
     """Read an exported CSV folder back with the fixed transaction schema."""
-    return (spark.read.schema(TXN_SCHEMA).options(**CSV_EXPORT_OPTIONS)
+    # A quoted empty text must not look like NULL, so it is read as a character no text has.
+    rows = (spark.read.schema(TXN_SCHEMA).options(**CSV_EXPORT_OPTIONS).option("emptyValue", "\x00")
             .option("mode", "FAILFAST").option("multiLine", "true").csv(path))
+    return rows.withColumns({name: F.when(F.col(name) == "\x00", "").otherwise(F.col(name))
+                             for name, kind in rows.dtypes if kind == "string"})
