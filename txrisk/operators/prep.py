@@ -72,20 +72,20 @@ def assemble(df: DataFrame, numeric: Sequence[str], vocab: dict[str, list[str]],
     """Adds ``out``: an array of doubles, numeric inputs first (NULL and NaN
     become 0.0) then the indicators, column by column in position order.
 
-    Each categorical value is looked up in a map literal built from the
-    vocabulary, and its indicator block is generated with ``transform`` over
-    the block length, so the expression size does not grow with the levels.
+    Positions are looked up by joining the levels, which are broadcast: they are as many as
+    the vector has entries, and whoever fits or applies the model holds that list anyway.
     """
     parts = [F.array(*[F.nanvl(F.coalesce(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0))
                        for c in numeric])]
+    columns = df.columns
     for c, levels in vocab.items():
         if not levels:
             continue
-        index = F.create_map(*[x for i, lvl in enumerate(levels) for x in (F.lit(lvl), F.lit(i))])
-        pos = F.when(F.col(c).isNull(), F.lit(-1)).otherwise(
-            F.coalesce(F.try_element_at(index, F.col(c)), F.lit(-1)))
-        parts.append(_indicator_block(pos, len(levels)))
-    return df.withColumn(out, F.concat(*parts))
+        pos = f"_position_{c}"
+        lookup = df.sparkSession.createDataFrame([(lvl, i) for i, lvl in enumerate(levels)], f"_level string, {pos} int")
+        df = df.join(F.broadcast(lookup), F.col(c) == F.col("_level"), "left").drop("_level")
+        parts.append(_indicator_block(F.coalesce(pos, F.lit(-1)), len(levels)))
+    return df.select(*columns, F.concat(*parts).alias(out))
 
 
 def _indicator_block(pos, size: int):

@@ -152,15 +152,8 @@ class TrainedModel:
     matrix: DataFrame
 
 
-# Categorical inputs with more training levels than this are not expanded into
-# indicators for the trees; they reach the model through their train-fitted
-# fraud-rate lookups (a target encoding), which keeps the tree input narrow.
-MAX_INDICATOR_LEVELS = 64
-
-
 def fit_pipeline(spark: SparkSession, frame: DataFrame, params: model.GbtParams | None = None,
-                 root: str | None = None, method: str = "smote",
-                 max_levels: int = MAX_INDICATOR_LEVELS) -> TrainedModel:
+                 root: str | None = None, method: str = "smote") -> TrainedModel:
     """Split, fit lookups and encodings on train, resample, weight, fit boosted
     trees with early stopping, evaluate on validation and test, and store the
     version. ``frame`` holds labelled model rows with a ``split`` column."""
@@ -171,7 +164,6 @@ def fit_pipeline(spark: SparkSession, frame: DataFrame, params: model.GbtParams
     lookups = cut_lineage(train_rate_lookups(train_rows))
     frame = apply_rate_lookups(frame, lookups)
     vocab = prep.collect_vocabulary(prep.indicator_vocabulary(frame.where(F.col("split") == "train")))
-    vocab = {c: levels for c, levels in vocab.items() if len(levels) <= max_levels}
     numeric = prep.numeric_inputs(frame)
     names = prep.feature_names(numeric, vocab)
     matrix = cut_lineage(prep.assemble(frame, numeric, vocab).select(KEY, "features", LABEL, "split"))
@@ -181,8 +173,8 @@ def fit_pipeline(spark: SparkSession, frame: DataFrame, params: model.GbtParams
                  else train.withColumn("origin", F.lit("original")))
     resampled = cut_lineage(resampled)
     weights = sampling.class_weights(resampled, method)
-    fit_rows = model.to_vectors(sampling.with_weights(resampled, weights))
-    val = model.to_vectors(matrix.where(F.col("split") == "validation"))
+    fit_rows = cut_lineage(model.to_vectors(sampling.with_weights(resampled, weights)).select("vec", LABEL, "weight"))
+    val = cut_lineage(model.to_vectors(matrix.where(F.col("split") == "validation")).select("vec", LABEL))
     gbt_model, report = model.fit_with_early_stopping(fit_rows, val, params)
 
     scored = model.score(gbt_model, model.to_vectors(matrix.where(F.col("split") != "train")))
