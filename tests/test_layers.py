@@ -36,15 +36,17 @@ def test_incremental_refresh_equals_full_build(spark, odd):
     path = os.path.join(run_dir(spark, "refresh_test"), "silver")
     silver.write.parquet(path)
     silver = spark.read.parquet(path).select(*SILVER_COLUMNS)
+    full = features.build_gold(silver).where("timestamp is not null").cache()
+    frm = dt.datetime(2024, 3, 15, tzinfo=dt.timezone.utc)
+    old, new = full.where(F.col("timestamp") < F.lit(frm)), full.where(F.col("timestamp") >= F.lit(frm))
     gold_path = os.path.join(run_dir(spark, "refresh_test"), "gold")
-    layers.write_gold(features.build_gold(silver), gold_path)
-    frm = dt.date(2024, 3, 15)
-    full = spark.read.parquet(gold_path).where(F.col("event_date") >= F.lit(frm))
-    expected = _rows(full)
-    layers.refresh_gold_from(spark, silver, gold_path, frm)
-    stored = spark.read.parquet(gold_path)
-    _assert_same(_rows(stored.where(F.col("event_date") >= F.lit(frm))), expected)
-    assert stored.where(F.col("event_date") < F.lit(frm)).count() > 0
+    layers.write_gold(old, gold_path)
+    assert new.count() > 0 and old.count() > 0
+    for _ in range(2):
+        layers.refresh_gold_from(spark, silver, gold_path, frm.date())
+        stored = spark.read.parquet(gold_path)
+        _assert_same(_rows(stored.where(F.col("timestamp") >= F.lit(frm))), _rows(new))
+        _assert_same(_rows(stored.where(F.col("timestamp") < F.lit(frm))), _rows(old))
 
 
 def test_upsert_equals_full_rebuild(spark, odd):

@@ -180,41 +180,39 @@ def gold_table(spark: SparkSession, path: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def refresh_gold_from(spark: SparkSession, silver: DataFrame, gold_path: str,
-                      from_date: dt.date) -> DataFrame:
-    """Recompute gold for event dates on or after ``from_date`` and overwrite
-    only those partitions.
+                      from_date: dt.date) -> None:
+    """Compute gold for the event dates from ``from_date`` on and overwrite only those partitions.
 
-    Windows reach back 30 days, so rows from ``from_date - 30 days`` on are
-    read; each user's latest earlier second is added as an empty anchor row so
-    the first refreshed gap is exact. Risk rates use the whole table.
+    Silver gives the rows of these dates. The 30 days before, which their windows reach back
+    to, are read from the stored gold table by event date. Each user's latest earlier second is
+    added as an empty anchor row, so that the first gap is exact. Risk rates use all of silver.
     """
     start = dt.datetime.combine(from_date, dt.time(0), tzinfo=dt.timezone.utc)
     history_start = start - dt.timedelta(seconds=features.MONTH)
-    ts = F.col("timestamp")
-    recent = silver.where(ts >= F.lit(history_start))
-    anchors = (silver.where(ts < F.lit(history_start))
+    ts, date = F.col("timestamp"), F.col("event_date")
+    stored = spark.read.parquet(gold_path)
+    new = silver.where(ts >= F.lit(start)).select(*SILVER_COLUMNS)
+    recent = stored.where((date >= F.lit(history_start.date())) & (date < F.lit(from_date))).select(*SILVER_COLUMNS)
+    anchors = (stored.where(date < F.lit(history_start.date()))
                .groupBy("user_id").agg(F.max("timestamp").alias("timestamp"))
-               .select("user_id", "timestamp",
-                       F.concat(F.lit("\u0000anchor:"), F.coalesce("user_id", F.lit(""))).alias("transaction_id")))
-    fill = {c: F.lit(None).cast(t) for c, t in silver.dtypes if c not in anchors.columns}
-    anchors = anchors.withColumns(fill).select(*silver.columns).withColumn("_anchor", F.lit(True))
-    rows = recent.withColumn("_anchor", F.lit(False)).unionByName(anchors)
-    gold = features.build_gold(rows.drop("_anchor"), fit_on=silver)
-    gold = gold.join(rows.select("transaction_id", "_anchor").where("_anchor"),
-                     "transaction_id", "left_anti")
-    refreshed = gold.where(ts >= F.lit(start))
-    write_gold(refreshed, gold_path, mode="overwrite")
-    return refreshed
+               .withColumn("transaction_id", F.concat(F.lit("\u0000anchor:"), F.coalesce("user_id", F.lit("")))))
+    rows = new.unionByName(recent).unionByName(anchors, allowMissingColumns=True)
+    gold = features.build_gold(rows, fit_on=silver)
+    write_gold(gold.where(ts >= F.lit(start)), gold_path)
 
 
 def incremental_gold_refresh_query(spark: SparkSession, folder: str,
                                    from_date: dt.date = dt.date(2024, 3, 15)) -> DataFrame:
-    """Full gold build, then a refresh of the dates from ``from_date`` that
-    rewrites only their partitions; returns the refreshed rows as stored."""
-    report = raw_to_gold(spark, folder)
-    silver = _read_layer(spark, report["silver"], SILVER_COLUMNS)
-    refresh_gold_from(spark, silver, report["gold"], from_date)
-    stored = spark.read.parquet(report["gold"]).where(F.col("event_date") >= F.lit(from_date))
+    """Gold stored up to ``from_date``, then extended by the later event dates; returns these
+    as stored. They equal a full build."""
+    root = run_dir(spark, "gold_refresh")
+    silver = run_silver(spark, bronze_rows(spark, folder), os.path.join(root, "silver"))
+    start = dt.datetime.combine(from_date, dt.time(0), tzinfo=dt.timezone.utc)
+    earlier = silver.where(F.col("timestamp").isNull() | (F.col("timestamp") < F.lit(start)))
+    path = os.path.join(root, "gold")
+    write_gold(features.build_gold(earlier, fit_on=silver), path)
+    refresh_gold_from(spark, silver, path, from_date)
+    stored = spark.read.parquet(path).where(F.col("event_date") >= F.lit(from_date))
     return stored.select("transaction_id", "user_id", "unix_timestamp", "user_tx_count_24h",
                          "user_avg_amount_7d", "user_tx_count_30d", "time_since_last_tx",
                          "velocity_score", "amount_deviation_ratio", "merchant_fraud_rate")
