@@ -4,7 +4,8 @@ Values are first counted per distinct value (map-side combined), then split into
 ordered value ranges using an approximate-quantile sketch. Cumulative counts are a
 running sum inside each range plus the total of the earlier ranges, taken from a
 small per-range table. Every step is a partitioned job; no group is sorted in a
-single task.
+single task. Groups are few by nature (labels, splits, model versions, columns), so
+the tables with one row per group or range are broadcast and values are not shuffled by group.
 """
 
 from __future__ import annotations
@@ -31,12 +32,12 @@ def cumulative_counts(df: DataFrame, groups: Sequence[str], value: str,
     cuts = vc.groupBy(*groups).agg(
         F.percentile_approx(value, probs, 1000).alias("_cuts"),
         F.sum("c").alias("n"))
-    vc = vc.join(cuts, groups, "left") if groups else vc.crossJoin(cuts)
+    vc = vc.join(F.broadcast(cuts), groups, "left") if groups else vc.crossJoin(F.broadcast(cuts))
     vc = vc.withColumn("_r", F.size(F.filter("_cuts", lambda x: x < F.col(value)))).drop("_cuts")
     per_range = vc.groupBy(*groups, "_r").agg(F.sum("c").alias("_rc"))
     rw = Window.partitionBy(*groups).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
     per_range = per_range.select(*groups, "_r", F.coalesce(F.sum("_rc").over(rw), F.lit(0)).alias("_off"))
-    vc = vc.join(per_range, groups + ["_r"], "left")
+    vc = vc.join(F.broadcast(per_range), groups + ["_r"], "left")
     inner = Window.partitionBy(*groups, "_r").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     return vc.withColumn("cum", (F.sum("c").over(inner) + F.col("_off")).cast("long")).drop("_r", "_off")
 
@@ -48,7 +49,8 @@ def value_at_rank(cum: DataFrame, groups: Sequence[str], value: str, rank: Colum
     targets = cum.select(*groups, "n").distinct().select(
         *groups, "n", F.explode(label).alias("_lab"))
     targets = targets.withColumn("_i", rank)
-    hit = cum.join(targets.drop("n"), groups, "inner") if groups else cum.crossJoin(targets.drop("n"))
+    targets = F.broadcast(targets.drop("n"))
+    hit = cum.join(targets, groups, "inner") if groups else cum.crossJoin(targets)
     return hit.where((F.col("cum") - F.col("c") <= F.col("_i")) & (F.col("_i") < F.col("cum"))).select(
         *groups, "_lab", F.col(value).alias("_v"))
 
@@ -78,13 +80,13 @@ def running_totals(df: DataFrame, groups: Sequence[str], order: str, sums: Seque
     groups = list(groups)
     probs = [i / ranges for i in range(1, ranges)]
     cuts = df.groupBy(*groups).agg(F.percentile_approx(order, probs, 1000).alias("_cuts"))
-    df = df.join(cuts, groups, "left") if groups else df.crossJoin(cuts)
+    df = df.join(F.broadcast(cuts), groups, "left") if groups else df.crossJoin(F.broadcast(cuts))
     df = df.withColumn("_r", F.size(F.filter("_cuts", lambda x: x < F.col(order)))).drop("_cuts")
     per_range = df.groupBy(*groups, "_r").agg(*[F.sum(c).alias(f"_rt_{c}") for c in sums])
     rw = Window.partitionBy(*groups).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
     per_range = per_range.select(*groups, "_r", *[
         F.coalesce(F.sum(f"_rt_{c}").over(rw), F.lit(0)).alias(f"_off_{c}") for c in sums])
-    df = df.join(per_range, groups + ["_r"], "left")
+    df = df.join(F.broadcast(per_range), groups + ["_r"], "left")
     ordering = [order] + ([tie] if tie else [])
     inner = Window.partitionBy(*groups, "_r").orderBy(*ordering).rowsBetween(Window.unboundedPreceding, 0)
     for c in sums:
