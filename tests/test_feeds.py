@@ -161,3 +161,10 @@ def test_schema_union_without_added_fields(spark):
     feed.write.parquet(os.path.join(folder, "txn_json_feed.parquet"))
     row = feeds.evolve_schema_union_query(spark, folder).first()
     assert (row.transaction_id, row.currency, row.channel, row.schema_version) == ("T", None, None, 1)
+
+
+def test_last_value_of_a_repeated_json_key_counts(spark):
+    feed = spark.createDataFrame([(0, None, '{"user_id": "a", "user_id": "b", "amount": 2}')],
+                                 "msg_offset long, arrived_at timestamp, payload string")
+    row = json_feed.parse_feed(feed).first()
+    assert (row["is_valid_json"], row["user_id"], row["amount"]) == (True, "b", 2.0)
