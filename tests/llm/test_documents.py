@@ -80,6 +80,26 @@ def test_licenses_with_changes(spark):
     assert got[2] == got[3] == got[4] == []
 
 
+def test_reserved_rights_and_full_license_texts(spark):
+    known = licenses.known_licenses()
+    gpl, bsd = known["GPL-3.0-text"].split(), known["BSD-3-Clause-text"].replace("the copyright holder", "Example Inc.")
+    changed = " ".join(w for i, w in enumerate(gpl) if i % 9)  # every ninth word is missing
+    got = [[(m.license, round(m.coverage, 1)) for m in r.licenses] for r in licenses.scan_licenses(rows(spark, [
+        "(c) A. All rights reserved. (c) B. ALL RIGHTS RESERVED", "all of the rights are reserved", f"Before. {changed} After.",
+        f"{bsd}\n{bsd}", known["AGPL-3.0-text"], " ".join(gpl[:2000])])).orderBy("doc_id").collect()]
+    assert got[0] == [("All-rights-reserved", 1.0)] * 2 and got[1] == got[5] == []
+    assert got[2] == [("GPL-3.0-text", 0.9)] and got[4] == [("AGPL-3.0-text", 1.0)]
+    assert sorted(got[3]) == [("BSD-3-Clause-text", 1.0)] * 2 + [("BSD-notice", 1.0)] * 2
+
+
+def test_every_known_license_is_found_as_itself():
+    known = licenses.known_licenses()
+    index = licenses.build_index(known)
+    for name, text in known.items():
+        found = licenses.scan_text(f"Some words before. {text}", index, licenses.COVERAGE)
+        assert (name, 1.0) in [(m["license"], m["coverage"]) for m in found]
+
+
 def test_winnowing_guarantee_and_ties(spark):
     same = "one two three four five six seven eight nine ten eleven twelve"
     docs = rows(spark, [f"a b c {same} d e", f"{same} x y z", None, "", "Tiny", "tiny!", "a " * 40])
