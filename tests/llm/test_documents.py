@@ -42,6 +42,11 @@ def test_empty_benchmark_and_documents(spark):
      "<div class='comments'><p>First, I say, and then, I go on.</p></div><script>var t='</p>'</script></body>",
      "A long first paragraph, with commas, and words.\nShort."),
     ("<ul><li><a href=/>menu, menu, menu, menu</a></ul><div><p>Text here, real.</p></div>", "Text here, real."),
+    # an article of plain div elements
+    (f"<div><div><a href=/>Home</a> <a href=/>News</a></div><div><p>Short intro</p></div>Loose <b>words</b>"
+     f"<div>{'<p>One long paragraph, with commas, and words.</p>' * 10}</div><div>The end, <a href=/>see</a></div>"
+     "<div class=sidebar>Other</div></div>",
+     "\n".join(["Short intro", "Loose words", *["One long paragraph, with commas, and words."] * 10, "The end, see"])),
 ])
 def test_main_text(html, text):
     assert html_text.main_text(html) == text

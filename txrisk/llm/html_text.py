@@ -137,9 +137,19 @@ def _sizes(top: Node) -> dict[Node, tuple[int, int, int]]:
     return {k: tuple(v) for k, v in sizes.items()}
 
 
+def _is_text(part: Node | str, parent: Node, sizes: dict[Node, tuple[int, int, int]]) -> bool:
+    """Whether a part of ``parent`` is text rather than a list of links."""
+    inside = [] if isinstance(part, str) else [sizes[x] for x in _walk(part) if x in sizes]
+    if not inside and (isinstance(part, str) or part.tag in INLINE):
+        inside = [sizes.get(parent, (0, 0, 0))]  # it belongs to the parent's own line of text
+    chars, links = sum(x[0] for x in inside), sum(x[1] for x in inside)
+    return 2 * links <= chars or isinstance(part, Node) and part.tag in PARAGRAPHS and not part.skipped
+
+
 def _best(root: Node) -> list[Node]:
-    """The best container and those of its siblings that read like it.
+    """The best container and what stands beside it, without blocks that are mostly links.
 
+    Beside an element that the page marks as its article, only blocks that read like it are kept.
     Each paragraph gives one point, one for each comma and up to three for its length, less
     its share of link text, to its container, and half as many to the container's parent.
     """
@@ -168,6 +178,8 @@ def _best(root: Node) -> list[Node]:
         best = whole  # the page itself says where the article begins and ends
     if best.parent is None:
         return [best]
+    if whole is None:
+        return [Node(best.parent.tag, parts=[x for x in best.parent.parts if x is best or _is_text(x, best.parent, sizes)])]
     enough = best.score * SIBLING_SHARE
     return [x for x in best.parent.children()
             if x is best or not x.skipped and (x.score >= enough and x.score > 0 or x.tag == best.tag == "article"
