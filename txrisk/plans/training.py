@@ -303,9 +303,10 @@ def batch_score_transactions_query(spark: SparkSession, folder: str) -> DataFram
 
 
 def cross_validate_query(spark: SparkSession, folder: str, folds: int = 3,
-                         grid: tuple = ((3, 0.1, 30), (6, 0.1, 30))) -> DataFrame:
-    """Mean validation AUC per (max depth, step size, rounds) over stratified
-    folds, with lookups, encodings and SMOTE fitted inside each training fold."""
+                         grid: tuple = tuple((depth, 0.1, model.GbtParams.max_iter) for depth in (3, 6))) -> DataFrame:
+    """Mean validation AUC per (max depth, step size, most rounds) over stratified
+    folds, with lookups, encodings and SMOTE fitted inside each training fold.
+    Every fit is as long as that of the final model and stops early by the same rule."""
     frame = cut_lineage(sampling.stratified_folds(model_frame(spark, folder), folds))
     results = []
     for depth, step, rounds in grid:
