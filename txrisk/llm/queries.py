@@ -7,11 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.llm import decontaminate, html_text, licenses, packing, repeats, simhash, toxicity
+from txrisk.llm import (decontaminate, html_text, licenses, packing, pattern_packing, repeats, simhash, token_alignment,
+                        toxicity, whitening)
 from txrisk.session import table
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+BYTE_END_ID = 0
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 #: Rows of text that Python gets at a time. Texts may be long, and executors small.
@@ -80,3 +84,25 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = N
     folder that TOKENIZER_DIR names, unless its path is given."""
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     return packing.pack(texts(spark, folder), path, END_ID)
+
+
+def pattern_packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Every document's tokens in as few shorter sequences as possible; only documents longer than a sequence are cut."""
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER)
+    return pattern_packing.pack_by_patterns(table(spark, folder, "documents"), path, BYTE_END_ID)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the 16 leading principal components, with unit variance on each."""
+    white = whitening.whiten(table(spark, folder, "embeddings"))
+    return white.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer lie on each other in every document, and how common
+    its links are. The tokenizer files are looked for in the folder that TOKENIZER_DIR names, unless one is given."""
+    home = tokenizers or os.environ["TOKENIZER_DIR"]
+    aligned = token_alignment.align_tokens(table(spark, folder, "documents"), os.path.join(home, BYTE_TOKENIZER),
+                                           os.path.join(home, PIECE_MODEL))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return token_alignment.rate_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
