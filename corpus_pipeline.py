@@ -36,26 +36,28 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents without the passages that occur earlier in the corpus. Characters of which
-    only a part was repeated go as a whole, and ``n_chars`` follows the text."""
+    only a part was repeated go as a whole, and ``n_chars`` follows the text. NULL texts stay NULL."""
+    found = repeats.find_repeats(docs).withColumnsRenamed({"doc_id": "_doc", "mark": "_mark", "repeats": "_repeats"})
+
     @F.pandas_udf("string")
-    def text_of(kept: pd.Series) -> pd.Series:
-        return kept.map(lambda data: bytes(data).decode("utf-8", "ignore"))
+    def rest(texts: pd.Series, ranges: pd.Series) -> pd.Series:
+        return pd.Series([t if r is None else repeats.without(t, r).decode("utf-8", "ignore")
+                          for t, r in zip(texts, ranges)], dtype=object)
 
-    cut = repeats.remove_repeats(docs, kept="_kept", removed="_removed")
-    changed = F.size("_removed") > 0
-    text = F.when(changed, text_of("_kept")).otherwise(F.col("text"))
-    return cut.withColumn("text", text).withColumn(
-        "n_chars", F.when(changed, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))).select(docs.columns)
+    own = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.hash("text") == F.col("_mark"))
+    cut = docs.join(found, own, "left").withColumn("text", rest(F.col("text"), F.col("_repeats")))
+    length = F.when(F.col("_repeats").isNull(), F.col("n_chars")).otherwise(F.char_length("text").cast("long"))
+    return cut.withColumn("n_chars", length).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents of which less than a twentieth stands in the benchmark."""
+    """Documents of which less than a twentieth stands in the benchmark. NULL and empty texts stay."""
     found = decontaminate.find_benchmark_text(docs, table(spark, folder, "benchmark"), found="_found")
     return found.where(~decontaminate.is_contaminated(F.col("_found"))).drop("_found")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The token pieces of all documents with their places in training sequences."""
+    """The token pieces of all documents with their places in training sequences. NULL and empty texts are a lone end mark."""
     return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER), queries.END_ID)
 
 

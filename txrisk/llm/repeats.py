@@ -370,6 +370,11 @@ def _cut(text: str | None, ranges: np.ndarray | None) -> tuple[bytes, list[dict]
             [{"start": a, "end": b} for a, b in merged])
 
 
+def without(text: str | None, ranges: np.ndarray) -> bytes:
+    """A text as UTF-8 bytes without the given byte ranges, which may overlap."""
+    return _cut(text, ranges)[0]
+
+
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", kept: str = "kept",
                    removed: str = "removed") -> DataFrame:
     """Add what is left of every text without its repeated passages, as UTF-8 bytes.

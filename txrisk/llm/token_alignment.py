@@ -17,6 +17,8 @@ from txrisk.session import run_dir
 
 #: Documents whose pair counts are looked up together.
 BLOCK_ROWS = 2048
+#: Documents that are aligned and given back together.
+TEXTS_AT_ONCE = 500
 SPACE = "▁"
 ALIGNED = "n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<int>"
 
@@ -140,9 +142,8 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_model: str, key: st
         aligner = Aligner(definition.value, model.value)
         columns = [field.split()[0] for field in ALIGNED.split(", ")]
         for batch in texts:
-            rows = [row for at in range(0, len(batch), 500)
-                    for row in aligner.documents([t or "" for t in batch[at:at + 500]])]
-            yield pd.DataFrame(rows, columns=columns)
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                yield pd.DataFrame(aligner.documents([t or "" for t in batch[at:at + TEXTS_AT_ONCE]]), columns=columns)
 
     once = aligned.asNondeterministic()  # else texts are aligned again for each field that is read
     return docs.select(F.col(key), once(F.col(text)).alias("found")).select(key, "found.*")
