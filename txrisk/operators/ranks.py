@@ -1,11 +1,8 @@
 """Exact order statistics without sending a whole group to one task.
 
-Values are first counted per distinct value (map-side combined), then split into
-ordered value ranges using an approximate-quantile sketch. Cumulative counts are a
-running sum inside each range plus the total of the earlier ranges, taken from a
-small per-range table. Every step is a partitioned job; no group is sorted in a
-single task. Groups are few by nature (labels, splits, model versions, columns), so
-the tables with one row per group or range are broadcast and values are not shuffled by group.
+Rows are dealt out by ranges of their order, as many as the data needs. A running total is the one
+within a range plus the total of the earlier ranges, taken from a table with one row for each group and range.
+That table is small, so it is broadcast and rows are not shuffled by group.
 """
 
 from __future__ import annotations
@@ -15,31 +12,35 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Number of value ranges per group used to spread the ranking work.
-RANGES = 256
+from txrisk.session import cut_lineage
 
 
-def cumulative_counts(df: DataFrame, groups: Sequence[str], value: str,
-                      weight: str | None = None, ranges: int = RANGES) -> DataFrame:
+def running_totals(df: DataFrame, groups: Sequence[str], order: str, sums: Sequence[str],
+                   tie: str | None = None) -> DataFrame:
+    """Add, for each column ``c`` in ``sums``, ``cum_<c>`` (its total over rows of the group up to this one in the
+    order of ``order``) and ``all_<c>`` (its total over the group). Rows should differ in (groups, order, tie)."""
+    groups, ordering = list(groups), [order] + ([tie] if tie else [])
+    ranged = df.repartitionByRange(*groups, *ordering).withColumn("_range", F.spark_partition_id())
+    ranged = cut_lineage(ranged)  # the same ranges must serve both the totals and the rows
+    group, ranges = Window.partitionBy(*groups), Window.partitionBy(*groups).orderBy("_range")
+    per_range = ranged.groupBy(*groups, "_range").agg(*[F.sum(c).alias(f"_in_{c}") for c in sums])
+    offsets = per_range.select(*groups, "_range", *[column for c in sums for column in (
+        (F.sum(f"_in_{c}").over(ranges) - F.col(f"_in_{c}")).alias(f"_before_{c}"),
+        F.sum(f"_in_{c}").over(group).alias(f"all_{c}"))])
+    inside = Window.partitionBy(*groups, "_range").orderBy(*ordering).rowsBetween(Window.unboundedPreceding, 0)
+    met = ranged.join(F.broadcast(offsets), groups + ["_range"])
+    return met.withColumns({f"cum_{c}": F.sum(c).over(inside) + F.col(f"_before_{c}") for c in sums}).drop(
+        "_range", *[f"_before_{c}" for c in sums])
+
+
+def cumulative_counts(df: DataFrame, groups: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
     """Distinct (groups, value) rows with ``c`` (rows with that value) and
     ``cum`` (rows with a value <= it) within the group, plus ``n`` (group size).
     NULL and NaN values are ignored."""
-    groups = list(groups)
     real = df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
     w = F.col(weight) if weight else F.lit(1)
-    vc = real.groupBy(*groups, value).agg(F.sum(w).cast("long").alias("c"))
-    probs = [i / ranges for i in range(1, ranges)]
-    cuts = vc.groupBy(*groups).agg(
-        F.percentile_approx(value, probs, 1000).alias("_cuts"),
-        F.sum("c").alias("n"))
-    vc = vc.join(F.broadcast(cuts), groups, "left") if groups else vc.crossJoin(F.broadcast(cuts))
-    vc = vc.withColumn("_r", F.size(F.filter("_cuts", lambda x: x < F.col(value)))).drop("_cuts")
-    per_range = vc.groupBy(*groups, "_r").agg(F.sum("c").alias("_rc"))
-    rw = Window.partitionBy(*groups).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
-    per_range = per_range.select(*groups, "_r", F.coalesce(F.sum("_rc").over(rw), F.lit(0)).alias("_off"))
-    vc = vc.join(F.broadcast(per_range), groups + ["_r"], "left")
-    inner = Window.partitionBy(*groups, "_r").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    return vc.withColumn("cum", (F.sum("c").over(inner) + F.col("_off")).cast("long")).drop("_r", "_off")
+    counts = real.groupBy(*groups, value).agg(F.sum(w).cast("long").alias("c"))
+    return running_totals(counts, groups, value, ["c"]).withColumnsRenamed({"all_c": "n", "cum_c": "cum"})
 
 
 def value_at_rank(cum: DataFrame, groups: Sequence[str], value: str, rank: Column, label: Column) -> DataFrame:
@@ -70,25 +71,3 @@ def interpolated_quantiles(df: DataFrame, groups: Sequence[str], value: str,
     frac = F.col("_lab") * (F.col("n") - 1) - F.floor(F.col("_lab") * (F.col("n") - 1))
     return out.select(*groups, F.col("_lab").alias("q"),
                       (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * frac).alias("value"))
-
-
-def running_totals(df: DataFrame, groups: Sequence[str], order: str, sums: Sequence[str],
-                   ranges: int = RANGES, tie: str | None = None) -> DataFrame:
-    """Add ``cum_<c>`` for each column in ``sums``: the total of ``c`` over rows
-    of the group whose ``order`` value is <= the row's. ``df`` should hold one row
-    per distinct (groups, order); the work is spread over value ranges."""
-    groups = list(groups)
-    probs = [i / ranges for i in range(1, ranges)]
-    cuts = df.groupBy(*groups).agg(F.percentile_approx(order, probs, 1000).alias("_cuts"))
-    df = df.join(F.broadcast(cuts), groups, "left") if groups else df.crossJoin(F.broadcast(cuts))
-    df = df.withColumn("_r", F.size(F.filter("_cuts", lambda x: x < F.col(order)))).drop("_cuts")
-    per_range = df.groupBy(*groups, "_r").agg(*[F.sum(c).alias(f"_rt_{c}") for c in sums])
-    rw = Window.partitionBy(*groups).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
-    per_range = per_range.select(*groups, "_r", *[
-        F.coalesce(F.sum(f"_rt_{c}").over(rw), F.lit(0)).alias(f"_off_{c}") for c in sums])
-    df = df.join(F.broadcast(per_range), groups + ["_r"], "left")
-    ordering = [order] + ([tie] if tie else [])
-    inner = Window.partitionBy(*groups, "_r").orderBy(*ordering).rowsBetween(Window.unboundedPreceding, 0)
-    for c in sums:
-        df = df.withColumn(f"cum_{c}", F.sum(c).over(inner) + F.col(f"_off_{c}"))
-    return df.drop("_r", *[f"_off_{c}" for c in sums])
