@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from txrisk.operators import ranks, sampling
+from txrisk.operators import neighbours, ranks, sampling
 
 
 def test_interpolated_quantiles_match_numpy(spark):
@@ -47,11 +47,20 @@ def _points(n=200, seed=2):
     return rows
 
 
-def test_nearest_neighbours_are_exact(spark):
+SPARSE = "transaction_id string, features map<int,double>, is_fraud int"
+
+
+def sparse(rows):
+    return [(k, {i: v for i, v in enumerate(x) if v}, y) for k, x, y in rows]
+
+
+@pytest.mark.parametrize("cell_points", [1000, 16])
+def test_nearest_neighbours_are_exact(spark, cell_points):
     rows = _points()
-    df = spark.createDataFrame(rows, "transaction_id string, features array<double>, is_fraud int")
+    rows += [(f"c{i:03d}", rows[7][1], 1) for i in range(40)]  # many points with equal features
     got = {}
-    for r in sampling.nearest_neighbours(df, 5, (4, [4])).collect():
+    found = neighbours.nearest_neighbours(spark.createDataFrame(sparse(rows), SPARSE), 5, (4, [4]), cell_points=cell_points)
+    for r in found.collect():
         got.setdefault(r["transaction_id"], []).append((r["rank"], r["nbr"]))
     x = np.array([r[1] for r in rows])
     keys = [r[0] for r in rows]
@@ -63,16 +72,19 @@ def test_nearest_neighbours_are_exact(spark):
 
 def test_smote_counts_and_interpolation(spark):
     rows = _points(60) + [(f"l{i:03d}", [0.0] * 8, 0) for i in range(300)]
-    df = spark.createDataFrame(rows, "transaction_id string, features array<double>, is_fraud int")
-    out = sampling.smote(df, (4, [4]))
+    out = sampling.smote(spark.createDataFrame(sparse(rows), SPARSE), (4, [4]))
     counts = {(r["origin"], r["is_fraud"]): r["count"] for r in out.groupBy("origin", "is_fraud").count().collect()}
     assert counts == {("original", 0): 300, ("original", 1): 60, ("synthetic", 1): 150 - 60}
     lo = np.min(np.array([r[1] for r in rows[:60]]), axis=0)
     hi = np.max(np.array([r[1] for r in rows[:60]]), axis=0)
+    x = {r[0]: np.array(r[1]) for r in rows[:60]}
     for r in out.where("origin = 'synthetic'").collect():
-        v = np.array(r["features"])
-        assert len(v) == 8 and np.all(v >= lo - 1e-9) and np.all(v <= hi + 1e-9)
-        assert v[4:].sum() <= 1.0 + 1e-9
+        v = np.array([r["features"].get(i, 0.0) for i in range(8)])
+        assert np.all(v >= lo - 1e-9) and np.all(v <= hi + 1e-9)
+        assert v[4:].sum() <= 1.0 + 1e-9 and 0.0 not in r["features"].values()
+        base = x[r["transaction_id"].split(":")[1]]
+        off = [(v - base, y - base) for y in x.values()]
+        assert any(abs(np.linalg.norm(a) * np.linalg.norm(b) - a @ b) < 1e-6 for a, b in off)  # on a line to another
 
 
 def test_class_weights(spark):

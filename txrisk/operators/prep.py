@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txrisk.operators import ranks
 from txrisk.schema import CATEGORICAL_INPUTS, GOLD_COLUMNS, MODEL_EXCLUDED, MODEL_INPUTS
 
 LABEL = "is_fraud"
@@ -36,76 +37,71 @@ def indicator_vocabulary(df: DataFrame, columns: Sequence[str] = CATEGORICAL_INP
     """Drop-first levels per categorical column: distinct non-NULL values in
     code-point order, the first dropped. Columns: column_name, level,
     position (1-based), indicator."""
-    values = None
-    for c in columns:
-        v = df.select(F.lit(c).alias("column_name"), F.col(c).alias("level")).where(
-            F.col("level").isNotNull()).distinct()
-        values = v if values is None else values.unionByName(v)
-    w = Window.partitionBy("column_name").orderBy(F.col("level").cast("binary"))
-    ranked = values.withColumn("_pos", F.row_number().over(w) - 1)
-    return (ranked.where(F.col("_pos") >= 1)
-            .select("column_name", "level", F.col("_pos").cast("int").alias("position"),
+    levels = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("level")) for c in columns]))
+    values = df.select(levels.alias("_v")).select("_v.*").where(F.col("level").isNotNull()).distinct()
+    values = values.withColumns({"_code": F.col("level").cast("binary"), "_one": F.lit(1)})
+    ranked = ranks.running_totals(values, ["column_name"], "_code", ["_one"])
+    return (ranked.where("cum__one > 1")
+            .select("column_name", "level", (F.col("cum__one") - 1).cast("int").alias("position"),
                     F.concat_ws("_", "column_name", "level").alias("indicator")))
 
 
-def collect_vocabulary(vocab: DataFrame, columns: Sequence[str] = CATEGORICAL_INPUTS) -> dict[str, list[str]]:
-    """The fitted levels per column, in position order. The vocabulary has one
-    entry per distinct category value, so it is small enough for the driver."""
-    out = {c: [] for c in columns}
-    for r in vocab.orderBy("column_name", "position").collect():
-        out[r["column_name"]].append(r["level"])
-    return out
+def feature_table(numeric: Sequence[str], vocabulary: DataFrame,
+                  columns: Sequence[str] = CATEGORICAL_INPUTS) -> DataFrame:
+    """The ordered entries of the feature vector: position (1-based), feature (its name), and column_name and level
+    of indicators. Numeric inputs come first, then the indicators column by column. There is a row for each level,
+    so it stays a table."""
+    sizes = {r["column_name"]: r["count"] for r in vocabulary.groupBy("column_name").count().collect()}
+    first, at = [], len(numeric)
+    for c in columns:
+        first += [F.lit(c), F.lit(at)]
+        at += sizes.get(c, 0)
+    none = F.lit(None).cast("string")
+    named = vocabulary.sparkSession.createDataFrame(list(enumerate(numeric, 1)), "position int, feature string")
+    return named.select("position", "feature", none.alias("column_name"), none.alias("level")).unionByName(
+        vocabulary.select((F.col("position") + F.element_at(F.create_map(*first), F.col("column_name"))).alias("position"),
+                          F.col("indicator").alias("feature"), "column_name", "level"))
 
 
-def feature_names(numeric: Sequence[str], vocab: dict[str, list[str]]) -> list[str]:
-    """Ordered names of the assembled vector's entries."""
-    return list(numeric) + [f"{c}_{lvl}" for c, levels in vocab.items() for lvl in levels]
+def layout(numeric: Sequence[str], table: DataFrame, columns: Sequence[str] = CATEGORICAL_INPUTS) -> tuple[int, list[int]]:
+    """(number of numeric entries, sizes of the non-empty indicator blocks) of a feature table."""
+    sizes = {r["column_name"]: r["count"] for r in table.groupBy("column_name").count().collect()}
+    return len(numeric), [sizes[c] for c in columns if c in sizes]
 
 
-def layout(numeric: Sequence[str], vocab: dict[str, list[str]]) -> tuple[int, list[int]]:
-    """(number of numeric entries, sizes of the non-empty indicator blocks)."""
-    return len(numeric), [len(levels) for levels in vocab.values() if levels]
+def numeric_values(numeric: Sequence[str]) -> Column:
+    """The numeric inputs as an array of doubles; NULL and NaN become 0.0."""
+    return F.array(*[F.nanvl(F.coalesce(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0)) for c in numeric])
 
 
-def assemble(df: DataFrame, numeric: Sequence[str], vocab: dict[str, list[str]],
-             out: str = "features") -> DataFrame:
-    """Adds ``out``: an array of doubles, numeric inputs first (NULL and NaN
-    become 0.0) then the indicators, column by column in position order.
+def sparse_features(df: DataFrame, numeric: Sequence[str], table: DataFrame, out: str = "features",
+                    columns: Sequence[str] = CATEGORICAL_INPUTS) -> DataFrame:
+    """Adds ``out``: the row's feature vector as a map from 0-based entry to value, without zeros.
 
-    Positions are looked up by joining the levels, which are broadcast: they are as many as
-    the vector has entries, and whoever fits or applies the model holds that list anyway.
+    Numeric inputs are cast to double; NULL and NaN count as zero, and so do levels that the feature table doesn't
+    have. A row's size doesn't depend on the number of levels.
     """
-    parts = [F.array(*[F.nanvl(F.coalesce(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0))
-                       for c in numeric])]
-    columns = df.columns
-    for c, levels in vocab.items():
-        if not levels:
-            continue
-        pos = f"_position_{c}"
-        lookup = df.sparkSession.createDataFrame([(lvl, i) for i, lvl in enumerate(levels)], f"_level string, {pos} int")
-        df = df.join(F.broadcast(lookup), F.col(c) == F.col("_level"), "left").drop("_level")
-        parts.append(_indicator_block(F.coalesce(pos, F.lit(-1)), len(levels)))
-    return df.select(*columns, F.concat(*parts).alias(out))
-
-
-def _indicator_block(pos, size: int):
-    """``size`` doubles, 1.0 at 0-based ``pos`` and 0.0 elsewhere (all 0 for -1);
-    built from repeated zero runs, with no per-element lambda."""
-    return sparse_block([(pos, F.lit(1.0))], size)
-
-
-def sparse_block(entries, size: int):
-    """A block of ``size`` doubles, zero except ``entries`` [(pos, value)] with
-    distinct, ascending non-negative positions (a position of -1 is skipped)."""
-    zeros = F.lit(0.0)
-    if len(entries) == 1:
-        (p, v), = entries
-        return F.when(p < 0, F.array_repeat(zeros, size)).otherwise(
-            F.concat(F.array_repeat(zeros, p), F.array(v), F.array_repeat(zeros, F.lit(size - 1) - p)))
-    (p1, v1), (p2, v2) = entries
-    both = F.concat(F.array_repeat(zeros, p1), F.array(v1), F.array_repeat(zeros, p2 - p1 - 1),
-                    F.array(v2), F.array_repeat(zeros, F.lit(size - 1) - p2))
-    return (F.when((p1 < 0) & (p2 < 0), F.array_repeat(zeros, size))
-            .when(p1 < 0, sparse_block([(p2, v2)], size))
-            .when(p2 < 0, sparse_block([(p1, v1)], size))
-            .otherwise(both))
+    kept = df.columns
+    for c in columns:
+        places = table.where(F.col("column_name") == c).select(F.col("level").alias(f"_level_{c}"), (F.col("position") - 1).alias(f"_at_{c}"))
+        df = df.join(places, F.col(c) == F.col(f"_level_{c}"), "left")
+    numbers = F.transform(numeric_values(numeric), lambda x, i: F.struct(i.alias("at"), x.alias("value")))
+    entries = F.concat(numbers, F.array(*[F.struct(F.col(f"_at_{c}").alias("at"), F.lit(1.0).alias("value")) for c in columns]))
+    present = F.filter(entries, lambda e: e["at"].isNotNull() & (e["value"] != 0))
+    return df.select(*kept, F.map_from_entries(present).alias(out))
+
+
+def dense_features(features: Column, size: int) -> Column:
+    """Sparse features as an array with an entry for each position."""
+    return F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.coalesce(F.try_element_at(features, i), F.lit(0.0)))
+
+
+def split_features(features: Column, layout: tuple[int, Sequence[int]]) -> tuple[Column, Column]:
+    """(numeric entries, 0-based active position per indicator block or -1) of sparse features."""
+    numbers = F.array(*[F.coalesce(F.try_element_at(features, F.lit(i)), F.lit(0.0)) for i in range(layout[0])])
+    levels, start = [], layout[0]
+    for size in layout[1]:
+        inside = F.filter(F.map_keys(features), lambda at: (at >= start) & (at < start + size))
+        levels.append(F.coalesce(F.get(inside, 0) - start, F.lit(-1)))
+        start += size
+    return numbers.cast("array<double>"), F.array(*levels).cast("array<int>")

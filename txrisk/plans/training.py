@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from txrisk.session import cut_lineage, run_dir
 log = logging.getLogger(__name__)
 
 KEY, LABEL = prep.KEY, prep.LABEL
+#: Fits of a cross-validation that run at the same time.
+FITS_AT_ONCE = 6
 
 
 def gold_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,14 +55,13 @@ def assemble_feature_matrix_query(spark: SparkSession, folder: str) -> DataFrame
     """Fixed-order feature arrays of the labelled gold rows; the matrix and its
     ordered feature names are stored side by side."""
     frame = model_frame(spark, folder)
-    vocab = prep.collect_vocabulary(prep.indicator_vocabulary(frame))
     numeric = prep.numeric_inputs(frame)
-    names = prep.feature_names(numeric, vocab)
-    matrix = prep.assemble(frame, numeric, vocab).select(KEY, "features", LABEL)
+    names = cut_lineage(prep.feature_table(numeric, prep.indicator_vocabulary(frame)))
+    matrix = prep.sparse_features(frame, numeric, names).select(
+        KEY, prep.dense_features(F.col("features"), names.count()).alias("features"), LABEL)
     root = run_dir(spark, "feature_matrix")
     matrix.write.parquet(os.path.join(root, "matrix"))
-    spark.createDataFrame(list(enumerate(names, 1)), "position int, feature string").write.parquet(
-        os.path.join(root, "feature_names"))
+    names.select("position", "feature").write.parquet(os.path.join(root, "feature_names"))
     return spark.read.parquet(os.path.join(root, "matrix"))
 
 
@@ -70,39 +72,37 @@ def stratified_split_query(spark: SparkSession, folder: str) -> DataFrame:
     return split.groupBy("split", LABEL).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def _train_matrix(spark, folder):
+def resampled_training_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The training split as sparse features with its SMOTE rows."""
     frame = split_frame(spark, folder)
-    vocab = prep.collect_vocabulary(prep.indicator_vocabulary(frame))
     numeric = prep.numeric_inputs(frame)
-    matrix = cut_lineage(prep.assemble(frame, numeric, vocab))
-    return matrix, numeric, vocab
+    names = cut_lineage(prep.feature_table(numeric, prep.indicator_vocabulary(frame)))
+    train = prep.sparse_features(frame.where(F.col("split") == "train"), numeric, names)
+    return sampling.smote(cut_lineage(train.select(KEY, "features", LABEL)), prep.layout(numeric, names))
 
 
 def smote_oversample_query(spark: SparkSession, folder: str) -> DataFrame:
     """Training rows plus SMOTE rows; stores the resampled matrix and returns
     counts per origin and class."""
-    matrix, numeric, vocab = _train_matrix(spark, folder)
-    train = matrix.where(F.col("split") == "train").select(KEY, "features", LABEL)
-    resampled = sampling.smote(train, prep.layout(numeric, vocab))
     path = os.path.join(run_dir(spark, "smote"), "train_matrix")
-    resampled.write.parquet(path)
+    resampled_training_rows(spark, folder).write.parquet(path)
     return spark.read.parquet(path).groupBy("origin", LABEL).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def class_weights_query(spark: SparkSession, folder: str, method: str = "smote") -> DataFrame:
     """Per-class weights over the resampled training rows."""
-    matrix, numeric, vocab = _train_matrix(spark, folder)
-    train = matrix.where(F.col("split") == "train").select(KEY, "features", LABEL)
-    resampled = cut_lineage(sampling.smote(train, prep.layout(numeric, vocab)))
-    return sampling.class_weights(resampled, method)
+    return sampling.class_weights(cut_lineage(resampled_training_rows(spark, folder).select(LABEL)), method)
+
+
+def scaler_of(train: DataFrame) -> DataFrame:
+    """Mean and population deviation of the numeric inputs of training rows."""
+    numeric = prep.numeric_inputs(train)
+    return sampling.fit_scaler(train.select(prep.numeric_values(numeric).alias("features")), numeric)
 
 
 def standardize_features_query(spark: SparkSession, folder: str) -> DataFrame:
     """Training mean and population deviation of the numeric inputs."""
-    frame = split_frame(spark, folder)
-    numeric = prep.numeric_inputs(frame)
-    train = prep.assemble(frame.where(F.col("split") == "train"), numeric, {})
-    return sampling.fit_scaler(train, numeric)
+    return scaler_of(split_frame(spark, folder).where(F.col("split") == "train"))
 
 
 def train_rate_lookups(train: DataFrame) -> DataFrame:
@@ -139,63 +139,71 @@ def train_split_rate_lookups_query(spark: SparkSession, folder: str) -> DataFram
 # ---------------------------------------------------------------------------
 
 @dataclass
-class TrainedModel:
-    model: object
+class TrainingSet:
+    """What a fit needs, prepared once for any number of settings. ``rows`` are the resampled and weighted training
+    rows, ``held`` the other rows with their split; both have sparse vectors."""
+    rows: DataFrame
+    held: DataFrame
     numeric: list
-    vocab: dict
-    names: list
+    names: DataFrame
     lookups: DataFrame
+    scaler: DataFrame
+
+
+@dataclass
+class TrainedModel:
+    model: object
+    data: TrainingSet
     evaluation: DataFrame
     report: dict
     path: str
     version: str
-    matrix: DataFrame
+
+
+def prepare_training(frame: DataFrame, method: str = "smote") -> TrainingSet:
+    """Fit lookups, encodings and scaler on the training rows, then resample and weight them.
+    ``frame`` holds labelled model rows with a ``split`` column."""
+    is_train = F.col("split") == "train"
+    lookups = cut_lineage(train_rate_lookups(frame.where(is_train)))
+    frame = cut_lineage(apply_rate_lookups(frame, lookups))
+    train = frame.where(is_train)
+    numeric = prep.numeric_inputs(frame)
+    names = cut_lineage(prep.feature_table(numeric, prep.indicator_vocabulary(train)))
+    layout = prep.layout(numeric, names)
+    matrix = cut_lineage(prep.sparse_features(frame, numeric, names).select(KEY, "features", LABEL, "split"))
+    resampled = matrix.where(is_train).select(KEY, "features", LABEL)
+    if method == "smote":
+        resampled = cut_lineage(sampling.smote(resampled, layout))
+    weighted = sampling.with_weights(resampled, sampling.class_weights(resampled, method))
+    size = layout[0] + sum(layout[1])
+    return TrainingSet(cut_lineage(model.to_vectors(weighted, size).select("vec", LABEL, "weight")),
+                       cut_lineage(model.to_vectors(matrix.where(~is_train), size).select(KEY, "vec", LABEL, "split")),
+                       numeric, names, lookups, cut_lineage(scaler_of(train)))
+
+
+def fit_and_evaluate(data: TrainingSet, params: model.GbtParams) -> tuple[object, dict, DataFrame]:
+    """Boosted trees with early stopping on the validation split: model, report, and metrics of the held-out splits."""
+    fitted, report = model.fit_with_early_stopping(data.rows, data.held.where(F.col("split") == "validation"), params)
+    scored = model.score(fitted, data.held).select("split", LABEL, F.col("fraud_probability").alias("score"))
+    return fitted, report, evaluate(scored)
 
 
 def fit_pipeline(spark: SparkSession, frame: DataFrame, params: model.GbtParams | None = None,
                  root: str | None = None, method: str = "smote") -> TrainedModel:
-    """Split, fit lookups and encodings on train, resample, weight, fit boosted
-    trees with early stopping, evaluate on validation and test, and store the
-    version. ``frame`` holds labelled model rows with a ``split`` column."""
+    """Prepare, fit and evaluate a model, and store it as a version with all that scoring needs.
+    ``frame`` holds labelled model rows with a ``split`` column."""
     params = params or model.GbtParams()
     dist = frame.groupBy("split", LABEL).count().orderBy("split", LABEL).collect()
     log.info("class distribution before training: %s", [tuple(r) for r in dist])
-    train_rows = frame.where(F.col("split") == "train")
-    lookups = cut_lineage(train_rate_lookups(train_rows))
-    frame = apply_rate_lookups(frame, lookups)
-    vocab = prep.collect_vocabulary(prep.indicator_vocabulary(frame.where(F.col("split") == "train")))
-    numeric = prep.numeric_inputs(frame)
-    names = prep.feature_names(numeric, vocab)
-    matrix = cut_lineage(prep.assemble(frame, numeric, vocab).select(KEY, "features", LABEL, "split"))
-
-    train = matrix.where(F.col("split") == "train").select(KEY, "features", LABEL)
-    resampled = (sampling.smote(train, prep.layout(numeric, vocab)) if method == "smote"
-                 else train.withColumn("origin", F.lit("original")))
-    resampled = cut_lineage(resampled)
-    weights = sampling.class_weights(resampled, method)
-    fit_rows = cut_lineage(model.to_vectors(sampling.with_weights(resampled, weights)).select("vec", LABEL, "weight"))
-    val = cut_lineage(model.to_vectors(matrix.where(F.col("split") == "validation")).select("vec", LABEL))
-    gbt_model, report = model.fit_with_early_stopping(fit_rows, val, params)
-
-    scored = model.score(gbt_model, model.to_vectors(matrix.where(F.col("split") != "train")))
-    scored = scored.select("split", LABEL, F.col("fraud_probability").alias("score"))
-    evaluation = evaluate(scored)
+    data = prepare_training(frame, method)
+    fitted, report, evaluation = fit_and_evaluate(data, params)
     version = model.new_version()
-    root = root or run_dir(spark, "models")
-    vocab_rows = [(c, lvl, i + 1) for c, levels in vocab.items() for i, lvl in enumerate(levels)]
-    tables = {
-        "lookups": lookups,
-        "vocabulary": spark.createDataFrame(vocab_rows, "column_name string, level string, position int"),
-        "feature_names": spark.createDataFrame(list(enumerate(names, 1)), "position int, feature string"),
-        "metrics": evaluation,
-    }
-    meta = {"numeric": numeric, "categorical": list(vocab), "best_round": report["best_round"],
+    tables = {"lookups": data.lookups, "feature_names": data.names, "scaler": data.scaler, "metrics": evaluation}
+    meta = {"numeric": data.numeric, "best_round": report["best_round"],
             "rounds_fitted": report["rounds_fitted"], "params": params.__dict__}
-    path = model.save_version(root, version, gbt_model, tables, meta)
-    log.info("feature importances: %s",
-             [tuple(r) for r in model.importances(gbt_model, names, spark).collect()])
-    return TrainedModel(gbt_model, numeric, vocab, names, lookups, spark.read.parquet(
-        os.path.join(path, "metrics")), report, path, version, matrix)
+    path = model.save_version(root or run_dir(spark, "models"), version, fitted, tables, meta)
+    log.info("feature importances: %s", [tuple(r) for r in model.importances(fitted, data.names).collect()])
+    return TrainedModel(fitted, data, spark.read.parquet(os.path.join(path, "metrics")), report, path, version)
 
 
 def evaluate(scored: DataFrame) -> DataFrame:
@@ -224,7 +232,7 @@ def train_gbt_query(spark: SparkSession, folder: str) -> DataFrame:
     rep, best = trained.report, trained.report["best_round"]
     row = (len(trained.model.trees), params.max_depth, params.step_size, params.subsampling_rate,
            params.feature_subset, params.seed, rep["rounds_fitted"], best,
-           float(rep["train_logloss"][best - 1]), float(rep["val_logloss"][best - 1]), len(trained.names))
+           float(rep["train_logloss"][best - 1]), float(rep["val_logloss"][best - 1]), trained.data.names.count())
     return spark.createDataFrame([row], "trees int, max_depth int, step_size double, subsampling_rate double, "
                                         "feature_subset string, seed int, rounds_fitted int, best_round int, "
                                         "train_logloss double, val_logloss double, features int")
@@ -238,8 +246,7 @@ def early_stopping_rounds_query(spark: SparkSession, folder: str) -> DataFrame:
     rows = [(i + 1, float(t), float(v), (i + 1) == rep["best_round"])
             for i, (t, v) in enumerate(zip(rep["train_logloss"], rep["val_logloss"]))]
     losses = spark.createDataFrame(rows, "round int, train_logloss double, val_logloss double, is_best boolean")
-    val = model.to_vectors(trained.matrix.where(F.col("split") == "validation"))
-    auc = model.auc_each_iteration(rep["full_model"], val, KEY)
+    auc = model.auc_each_iteration(rep["full_model"], trained.data.held.where(F.col("split") == "validation"), KEY)
     return (losses.join(auc, "round", "left")
             .select("round", "train_logloss", "val_logloss", F.col("auc").alias("val_auc"), "is_best"))
 
@@ -247,32 +254,28 @@ def early_stopping_rounds_query(spark: SparkSession, folder: str) -> DataFrame:
 def top_feature_importances_query(spark: SparkSession, folder: str) -> DataFrame:
     """The 15 most important model inputs by name."""
     trained = fit_pipeline(spark, split_frame(spark, folder))
-    return model.importances(trained.model, trained.names, spark, 15)
+    return model.importances(trained.model, trained.data.names)
 
 
-def prepare_for_scoring(df: DataFrame, lookups: DataFrame, numeric, vocab) -> DataFrame:
+def prepare_for_scoring(df: DataFrame, lookups: DataFrame, numeric: list, names: DataFrame) -> DataFrame:
     """Apply saved lookups and encodings to gold rows (unseen values give 0)."""
-    return model.to_vectors(prep.assemble(apply_rate_lookups(df, lookups), numeric, vocab))
+    return model.to_vectors(prep.sparse_features(apply_rate_lookups(df, lookups), numeric, names), names.count())
 
 
 def load_trained(spark: SparkSession, path: str):
-    """A stored version: model, lookups, numeric inputs and vocabulary."""
-    gbt_model, tables = model.load_version(spark, path, ["lookups", "vocabulary"])
-    meta = tables["meta"]
-    vocab = {c: [] for c in meta["categorical"]}
-    for r in tables["vocabulary"].orderBy("column_name", "position").collect():
-        vocab[r["column_name"]].append(r["level"])
-    return gbt_model, tables["lookups"], meta["numeric"], vocab
+    """A stored version: model, lookups, numeric inputs and feature table."""
+    gbt_model, tables = model.load_version(spark, path, ["lookups", "feature_names"])
+    return gbt_model, tables["lookups"], tables["meta"]["numeric"], tables["feature_names"]
 
 
 def save_model_version_query(spark: SparkSession, folder: str) -> DataFrame:
     """Trains, stores a version, reloads it and checks that scores are identical."""
     frame = split_frame(spark, folder)
     trained = fit_pipeline(spark, frame)
-    gbt_model, lookups, numeric, vocab = load_trained(spark, trained.path)
+    gbt_model, lookups, numeric, names = load_trained(spark, trained.path)
     rows = frame.where(F.col("split") == "test")
-    before = model.score(trained.model, prepare_for_scoring(rows, trained.lookups, trained.numeric, trained.vocab))
-    after = model.score(gbt_model, prepare_for_scoring(rows, lookups, numeric, vocab))
+    before = model.score(trained.model, prepare_for_scoring(rows, trained.data.lookups, trained.data.numeric, trained.data.names))
+    after = model.score(gbt_model, prepare_for_scoring(rows, lookups, numeric, names))
     a = before.select(KEY, F.col("fraud_probability").alias("p1"))
     b = after.select(KEY, F.col("fraud_probability").alias("p2"))
     diff = a.join(b, KEY).agg(F.count(F.lit(1)).alias("rows"),
@@ -283,8 +286,8 @@ def save_model_version_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def batch_score(spark: SparkSession, path: str, rows: DataFrame, out: str | None = None) -> DataFrame:
     """Score gold rows with a stored version and its stored lookups."""
-    gbt_model, lookups, numeric, vocab = load_trained(spark, path)
-    scored = model.score(gbt_model, prepare_for_scoring(rows, lookups, numeric, vocab))
+    gbt_model, lookups, numeric, names = load_trained(spark, path)
+    scored = model.score(gbt_model, prepare_for_scoring(rows, lookups, numeric, names))
     scored = scored.select(KEY, "fraud_probability", "prediction")
     if out:
         scored.write.mode("overwrite").parquet(out)
@@ -306,17 +309,22 @@ def cross_validate_query(spark: SparkSession, folder: str, folds: int = 3,
                          grid: tuple = tuple((depth, 0.1, model.GbtParams.max_iter) for depth in (3, 6))) -> DataFrame:
     """Mean validation AUC per (max depth, step size, most rounds) over stratified
     folds, with lookups, encodings and SMOTE fitted inside each training fold.
-    Every fit is as long as that of the final model and stops early by the same rule."""
+    Folds are prepared once for all settings. Every fit may be as long as that of the final
+    model and stops early by the same rule."""
     frame = cut_lineage(sampling.stratified_folds(model_frame(spark, folder), folds))
-    results = []
-    for depth, step, rounds in grid:
-        aucs = []
-        for f in range(folds):
-            fold = frame.withColumn("split", F.when(F.col("fold") == f, "validation").otherwise("train"))
-            params = model.GbtParams(max_depth=depth, step_size=step, max_iter=rounds)
-            trained = fit_pipeline(spark, fold.drop("fold"), params)
-            row = trained.evaluation.where(F.col("split") == "validation").first()
-            aucs.append(row["auc"])
-        results.append((depth, step, rounds, folds, float(sum(aucs) / len(aucs)), aucs))
-    return spark.createDataFrame(results, "max_depth int, step_size double, max_iter int, folds int, "
-                                          "mean_auc double, fold_auc array<double>")
+
+    def prepare(fold: int) -> TrainingSet:
+        split = F.when(F.col("fold") == fold, "validation").otherwise("train")
+        return prepare_training(frame.withColumn("split", split).drop("fold"))
+
+    def auc(data: TrainingSet, depth: int, step: float, rounds: int) -> float:
+        params = model.GbtParams(max_depth=depth, step_size=step, max_iter=rounds)
+        return fit_and_evaluate(data, params)[2].first()["auc"]
+
+    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:  # a fit is many short jobs, so several share the cluster
+        prepared = list(pool.map(prepare, range(folds)))
+        fits = [[pool.submit(auc, data, *setting) for data in prepared] for setting in grid]
+        results = [(*setting, folds, [f.result() for f in own]) for setting, own in zip(grid, fits)]
+    found = spark.createDataFrame(results, "max_depth int, step_size double, max_iter int, folds int, fold_auc array<double>")
+    mean = F.aggregate("fold_auc", F.lit(0.0), lambda total, x: total + x) / F.col("folds")
+    return found.select("max_depth", "step_size", "max_iter", "folds", mean.alias("mean_auc"), "fold_auc")
