@@ -126,10 +126,10 @@ def test_ingest_files_by_format(spark):
 
 def test_text_after_a_json_object_is_invalid(spark):
     payloads = ['{"transaction_id": "T"}', ' {"transaction_id": "T"} ', '{"transaction_id": "T"} trailing', '{}{}', '{},{}',
-                '[1]', '', '{"transaction_id": "T"']
+                '[1]', '', '{"transaction_id": "T"', '{"a": 1}] junk', '{"a": 1},"x"] junk', '{},null']
     feed = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "msg_offset long, payload string")
     got = [r.is_valid_json for r in json_feed.parsed_payload(feed).orderBy("msg_offset").collect()]
-    assert got == [True, True, False, False, False, False, False, False]
+    assert got == [True, True] + [False] * 9
 
 
 def test_no_sixtieth_second(spark):
@@ -168,3 +168,35 @@ def test_last_value_of_a_repeated_json_key_counts(spark):
                                  "msg_offset long, arrived_at timestamp, payload string")
     row = json_feed.parse_feed(feed).first()
     assert (row["is_valid_json"], row["user_id"], row["amount"]) == (True, "b", 2.0)
+
+
+def test_fields_that_differ_in_case_stay_apart(spark):
+    payloads = ['{"currency": "EUR"}', '{"Currency": "USD", "Amount": "x", "a b": "c"}', '{"transaction_id": "T"}']
+    feed = spark.createDataFrame([(i, None, p) for i, p in enumerate(payloads)],
+                                 "msg_offset long, arrived_at timestamp, payload string")
+    rows = {r.msg_offset: r for r in json_feed.evolve_schema(feed).collect()}
+    assert [rows[i].currency for i in range(3)] == ["EUR", None, None]
+    assert (rows[1].Currency_2, rows[1].Amount_2, rows[1]["a b"], rows[1].amount) == ("USD", "x", "c", None)
+    assert [rows[i].schema_version for i in range(3)] == [2, 2, 1]
+
+
+def test_line_separators_and_control_characters_inside_fields(spark):
+    # made-up lines with characters that end lines elsewhere or could serve as marks
+    got = csv_feed.split_lines(_lines(spark, [HEADER, 'a,"b\u2028c",d', "a\x01b,c", "x\r\u2028,y\r"]))
+    assert [r.fields for r in got.orderBy("line_no").collect()] == [["a", "b\u2028c", "d"], ["a\x01b", "c"], ["x\r\u2028", "y"]]
+
+
+def test_files_with_a_foreign_header_are_rejected(spark):
+    row = "T1,2024-01-03 10:00:00,1.5,M,c,U,c,1,2,d,i,0"
+    swapped = HEADER.replace("amount,merchant_id", "merchant_id,amount")
+    files = {"good": ["\ufeff" + HEADER.upper() + "\r", row, ",,,,,,,,,,,", row, ""], "swapped": [swapped, row], "long": [HEADER + ",x", row],
+             "short": [HEADER.rsplit(",", 1)[0], row], "spaced": [HEADER.replace("amount", " amount"), row], "empty": [HEADER]}
+    lines = _lines(spark, ["", row], "headless").where("line_no = 2")
+    for name, text in files.items():
+        lines = lines.unionByName(_lines(spark, text, name))
+    target = os.path.join(run_dir(spark, "strict"), "bronze")
+    got = {r[0]: tuple(r)[1:] for r in csv_feed.load_strict(lines, target, dt.datetime(2024, 5, 1, tzinfo=UTC)).collect()}
+    assert got == {"good": ("accepted", None, 3, 2), "swapped": ("rejected", 3, 1, 0), "long": ("rejected", 13, 1, 0),
+                   "short": ("rejected", 12, 1, 0), "spaced": ("rejected", 3, 1, 0), "empty": ("accepted", None, 0, 0),
+                   "headless": ("rejected", 1, 1, 0)}
+    assert {r.source_file for r in spark.read.parquet(target).collect()} == {"good"}

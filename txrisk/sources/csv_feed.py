@@ -15,35 +15,41 @@ from pyspark.sql import functions as F
 
 from txrisk.functions import text
 from txrisk.schema import REQUIRED_COLUMNS, TXN_COLUMNS, TXN_FIELDS, TXN_SCHEMA
+from txrisk.session import cut_lineage
 from txrisk.sources import bronze as bronze_io
 
 log = logging.getLogger(__name__)
 
-# A field and the comma after it, from the left; commas between double quotes belong to the field.
-FIELD = r'\G((?:[^",]++|"[^"]*+")*+),'
-FIELD_END = "\x01"
+# A field with the comma after it, from the left; commas between double quotes belong to the field. From a quote
+# that nothing closes on, the rest of the line is one field.
+FIELD = r'(?s)\G((?:[^",]++|"[^"]*+")*+|.*),'
+BRONZE_SCHEMA = "source_file string, ingestion_timestamp timestamp, ingestion_date date"
 NUMERIC_KINDS = {"double", "int", "timestamp"}
 
 
 def clean_line(line: Column) -> Column:
     """Remove a leading byte-order mark and a trailing carriage return."""
-    return F.regexp_replace(F.regexp_replace(line, "^\ufeff", ""), "\r$", "")
+    return F.regexp_replace(F.regexp_replace(line, "^\ufeff", ""), r"\r\z", "")
 
 
 def unquote(field: Column) -> Column:
     """Remove enclosing double quotes and undo doubled quotes inside them."""
-    quoted = field.rlike(r'^".*"$') & (F.length(field) >= 2)
-    inner = F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"')
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    inner = F.regexp_replace(F.substring(field, F.lit(2), F.length(field) - 2), '""', '"')
     return F.when(quoted, inner).otherwise(field)
 
 
+def split_fields(line: Column) -> Column:
+    """The unquoted fields of a line."""
+    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD), F.lit(1)), unquote)
+
+
 def split_lines(lines: DataFrame) -> DataFrame:
     """Data lines with their raw fields: every line but line 1 of a file and
     empty lines. Adds ``fields`` (array of unquoted texts) and ``clean``."""
     df = lines.withColumn("clean", clean_line(F.col("line")))
     df = df.where((F.col("line_no") != 1) & (F.col("clean") != ""))
-    return df.withColumn("fields", F.transform(
-        F.split(F.regexp_replace("clean", FIELD, f"$1{FIELD_END}"), FIELD_END, -1), unquote))
+    return df.withColumn("fields", split_fields(F.col("clean")))
 
 
 def _kind(dtype) -> str:
@@ -142,6 +148,36 @@ def validate_schema(lines: DataFrame) -> DataFrame:
     return both.select(F.inline(F.array(*rows)))
 
 
+def check_headers(lines: DataFrame) -> DataFrame:
+    """Per file: whether its first line names exactly the schema's columns in their order (``accepted`` or
+    ``rejected``), the first position that doesn't, and the number of data lines. Letter case doesn't matter. A file
+    without a first line is rejected at position 1."""
+    text_ = clean_line(F.col("line"))
+    files = lines.groupBy("file_name").agg(
+        F.max(F.when(F.col("line_no") == 1, text_)).alias("_header"),
+        F.count_if((F.col("line_no") != 1) & (text_ != "")).alias("data_lines"))
+    files = files.withColumn("_names", F.transform(split_fields(F.col("_header")), F.lower))
+    wanted = F.array(*map(F.lit, TXN_COLUMNS))
+    positions = F.sequence(F.lit(0), F.greatest(F.size("_names"), F.lit(len(TXN_COLUMNS))) - 1)
+    wrong = F.filter(positions, lambda i: ~F.get("_names", i).eqNullSafe(F.get(wanted, i)))
+    first = F.when(F.col("_header").isNull(), 1).otherwise(F.get(wrong, 0) + 1)
+    return files.select("file_name", F.when(first.isNull(), "accepted").otherwise("rejected").alias("status"),
+                        first.alias("first_mismatch"), "data_lines")
+
+
+def load_strict(lines: DataFrame, target: str, as_of: dt.datetime) -> DataFrame:
+    """Append the files whose header matches the schema to bronze, and load nothing from any other file. Returns
+    the header check with ``rows_loaded`` per file."""
+    files = cut_lineage(check_headers(lines))
+    accepted = files.where(F.col("status") == "accepted").select("file_name")
+    ingest_csv_lines(lines.join(accepted, "file_name", "left_semi"), target, as_of)
+    stored = lines.sparkSession.read.schema(BRONZE_SCHEMA).parquet(target).where(
+        F.col("ingestion_timestamp") == F.lit(as_of).cast("timestamp"))
+    loaded = stored.groupBy(F.col("source_file").alias("file_name")).agg(F.count(F.lit(1)).alias("rows_loaded"))
+    return files.join(loaded, "file_name", "left").fillna(0, ["rows_loaded"]).select(
+        "file_name", "status", "first_mismatch", "data_lines", "rows_loaded")
+
+
 def ingest_csv_lines(lines: DataFrame, target: str, as_of: dt.datetime, fmt: str = "csv") -> dict:
     """Load CSV export lines into bronze: parse, drop rows whose 12 fields are
     all NULL, stamp lineage (load time, source file), append by ingestion date."""
