@@ -57,8 +57,8 @@ def assemble_feature_matrix_query(spark: SparkSession, folder: str) -> DataFrame
     frame = model_frame(spark, folder)
     numeric = prep.numeric_inputs(frame)
     names = cut_lineage(prep.feature_table(numeric, prep.indicator_vocabulary(frame)))
-    matrix = prep.sparse_features(frame, numeric, names).select(
-        KEY, prep.dense_features(F.col("features"), names.count()).alias("features"), LABEL)
+    sparse = cut_lineage(prep.sparse_features(frame, numeric, names).select(KEY, "features", LABEL))
+    matrix = sparse.withColumn("features", prep.dense_features(F.col("features"), names.count()))
     root = run_dir(spark, "feature_matrix")
     matrix.write.parquet(os.path.join(root, "matrix"))
     names.select("position", "feature").write.parquet(os.path.join(root, "feature_names"))
