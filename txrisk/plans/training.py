@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import os
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -181,9 +182,10 @@ def prepare_training(frame: DataFrame, method: str = "smote") -> TrainingSet:
                        numeric, names, lookups, cut_lineage(scaler_of(train)))
 
 
-def fit_and_evaluate(data: TrainingSet, params: model.GbtParams) -> tuple[object, dict, DataFrame]:
-    """Boosted trees with early stopping on the validation split: model, report, and metrics of the held-out splits."""
-    fitted, report = model.fit_with_early_stopping(data.rows, data.held.where(F.col("split") == "validation"), params)
+def fit_and_evaluate(data: TrainingSet, params: model.GbtParams,
+                     fit: Callable = model.fit_with_early_stopping) -> tuple[object, dict, DataFrame]:
+    """Boosted trees up to the best round on the validation split: model, report, and metrics of the held-out splits."""
+    fitted, report = fit(data.rows, data.held.where(F.col("split") == "validation"), params)
     scored = model.score(fitted, data.held).select("split", LABEL, F.col("fraud_probability").alias("score"))
     return fitted, report, evaluate(scored)
 
@@ -310,7 +312,7 @@ def cross_validate_query(spark: SparkSession, folder: str, folds: int = 3,
     """Mean validation AUC per (max depth, step size, most rounds) over stratified
     folds, with lookups, encodings and SMOTE fitted inside each training fold.
     Folds are prepared once for all settings. Every fit may be as long as that of the final
-    model and stops early by the same rule."""
+    model, whose rule also chooses the best round."""
     frame = cut_lineage(sampling.stratified_folds(model_frame(spark, folder), folds))
 
     def prepare(fold: int) -> TrainingSet:
@@ -319,7 +321,7 @@ def cross_validate_query(spark: SparkSession, folder: str, folds: int = 3,
 
     def auc(data: TrainingSet, depth: int, step: float, rounds: int) -> float:
         params = model.GbtParams(max_depth=depth, step_size=step, max_iter=rounds)
-        return fit_and_evaluate(data, params)[2].first()["auc"]
+        return fit_and_evaluate(data, params, model.fit_all_rounds)[2].first()["auc"]
 
     with ThreadPoolExecutor(FITS_AT_ONCE) as pool:  # a fit is many short jobs, so several share the cluster
         prepared = list(pool.map(prepare, range(folds)))
