@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -28,13 +29,19 @@ AROUND = frozenset(("ad ads advert advertisement adverts banner breadcrumb bread
                     "widget").split())
 #: Words that mark an element as the article's own, whatever else it is called.
 ARTICLE = frozenset("article content main".split())
+#: Elements by which a page marks its article.
+MARKED = ("article", "main")
 COMMENTS = frozenset("comment comments disqus replies respond".split())
 SIBLING_SHARE = 0.2
 
 
 @dataclass(eq=False)
 class Node:
-    """An element of the page. ``parts`` holds texts and elements in page order."""
+    """An element of the page. ``parts`` holds texts and elements in page order.
+
+    ``line`` is the block whose line of text the element stands in, ``linked`` says whether a link holds it
+    there, and ``article`` is the nearest element by which the page marks an article.
+    """
 
     tag: str
     parent: Node | None = None
@@ -42,6 +49,12 @@ class Node:
     parts: list = field(default_factory=list)
     score: float = 0.0
 
+    def __post_init__(self) -> None:
+        inline = self.tag in INLINE and self.parent is not None
+        self.line: Node = self.parent.line if inline else self
+        self.linked: bool = inline and (self.tag == "a" or self.parent.linked)
+        self.article: Node | None = self if self.tag in MARKED else self.parent and self.parent.article
+
     def children(self) -> Iterator[Node]:
         return (x for x in self.parts if isinstance(x, Node))
 
@@ -50,11 +63,13 @@ class _Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("html")
+        self.open: dict[str, list[Node]] = defaultdict(list)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in ("html", "body"):
             if tag == "body":
                 self.at = self.root  # even if the page's head was never closed
+                self.open.clear()
             return
         if tag not in INLINE:
             self._end_paragraph(tag)
@@ -62,6 +77,7 @@ class _Page(HTMLParser):
         self.at.parts.append(node)
         if tag not in VOID:
             self.at = node
+            self.open[tag].append(node)
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
@@ -69,13 +85,15 @@ class _Page(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        node = self.at
-        while node.parent is not None and node.tag != tag:
-            if tag in INLINE and node.tag not in INLINE:
-                return  # a stray end tag
-            node = node.parent
-        if node.parent is not None:
-            self.at = node.parent
+        last = self.open[tag][-1] if self.open[tag] else None
+        if last is not None and (tag not in INLINE or last.line is self.at.line):  # else a stray end tag
+            self._close(last)
+
+    def _close(self, node: Node) -> None:
+        """End an open element and all that are open inside it."""
+        while self.at is not node.parent:
+            self.open[self.at.tag].pop()
+            self.at = self.at.parent
 
     def handle_data(self, data: str) -> None:
         if not self.at.skipped:
@@ -84,55 +102,40 @@ class _Page(HTMLParser):
     def _end_paragraph(self, tag: str) -> None:
         """A block ends an open ``<p>``; list items and table cells end the one before them."""
         ends = {"p"} | ({tag} if tag in ("li", "dt", "dd", "td", "th", "tr", "option") else set())
-        node = self.at
-        while node.parent is not None and (node.tag in INLINE or node.tag in ends):
-            if node.tag in ends:
-                self.at = node.parent
-                return
-            node = node.parent
+        if self.at.line.tag in ends:
+            self._close(self.at.line)
 
 
 def _is_around(tag: str, attrs: list, parent: Node) -> bool:
     """Whether an element's tag or names say that it surrounds the article."""
-    if tag in ("article", "main"):
+    if tag in MARKED:
         return False
     if tag == "header":  # a page header; an article's own header holds its title
-        return not _inside(parent, ("article", "main"))
+        return parent.article is None
     given = dict(attrs)
     names = set(re.split(r"[^a-z]+", " ".join(given.get(k) or "" for k in ("class", "id", "role")).lower()))
     return "hidden" in given or bool(names & COMMENTS) or bool(names & AROUND) and not names & ARTICLE
 
 
-def _inside(node: Node | None, tags: tuple[str, ...]) -> Node | None:
-    while node is not None and node.tag not in tags:
-        node = node.parent
-    return node
-
-
 def _walk(top: Node) -> Iterator[Node]:
-    """All elements under ``top`` that may hold article text, parents first."""
+    """All elements under ``top`` that may hold article text, in page order."""
     todo = [top]
     while todo:
         node = todo.pop()
         if not node.skipped:
             yield node
-            todo.extend(node.children())
+            todo.extend(reversed(list(node.children())))
 
 
 def _sizes(top: Node) -> dict[Node, tuple[int, int, int]]:
     """Characters, characters inside links and commas of each element's own line of text."""
     sizes: dict[Node, list[int]] = {}
     for node in _walk(top):
-        line = node
-        link = False
-        while line.tag in INLINE and line.parent is not None:
-            link |= line.tag == "a"
-            line = line.parent
-        own = sizes.setdefault(line, [0, 0, 0])
+        own = sizes.setdefault(node.line, [0, 0, 0])
         for text in (x for x in node.parts if isinstance(x, str)):
             n = len(text.strip())
             own[0] += n
-            own[1] += n * link
+            own[1] += n * node.linked
             own[2] += text.count(",")
     return {k: tuple(v) for k, v in sizes.items()}
 
@@ -146,10 +149,11 @@ def _is_text(part: Node | str, parent: Node, sizes: dict[Node, tuple[int, int, i
     return 2 * links <= chars or isinstance(part, Node) and part.tag in PARAGRAPHS and not part.skipped
 
 
-def _best(root: Node) -> list[Node]:
-    """The best container and what stands beside it, without blocks that are mostly links.
+def _best(root: Node) -> Node:
+    """The page with its best container and what stands beside that or beside what holds it, without blocks
+    that are mostly links.
 
-    Beside an element that the page marks as its article, only blocks that read like it are kept.
+    If the page marks an article, only other articles, headings, paragraphs and blocks that read like it are kept.
     Each paragraph gives one point, one for each comma and up to three for its length, less
     its share of link text, to its container, and half as many to the container's parent.
     """
@@ -169,21 +173,29 @@ def _best(root: Node) -> list[Node]:
             total[1] += links
             above = above.parent
     if not linked:
-        return [root]
+        return root
     for node, (chars, links) in linked.items():
         node.score *= 1 - links / chars
     best = max(linked, key=lambda n: n.score)
-    whole = _inside(best, ("article", "main"))
-    if whole is not None:
-        best = whole  # the page itself says where the article begins and ends
-    if best.parent is None:
-        return [best]
-    if whole is None:
-        return [Node(best.parent.tag, parts=[x for x in best.parent.parts if x is best or _is_text(x, best.parent, sizes)])]
     enough = best.score * SIBLING_SHARE
-    return [x for x in best.parent.children()
-            if x is best or not x.skipped and (x.score >= enough and x.score > 0 or x.tag == best.tag == "article"
-                                               or x.tag in PARAGRAPHS and sizes.get(x, (0, 0))[0] > 0)]
+
+    def beside(part: Node | str, parent: Node) -> list:
+        """What is kept of a part of the page that doesn't hold the best container."""
+        if best.article is None:
+            return [part] if _is_text(part, parent, sizes) else []
+        if isinstance(part, str) or part.skipped:
+            return []
+        if part.score >= enough and part.score > 0 or part.tag in PARAGRAPHS and sizes.get(part, (0, 0, 0))[0] > 0:
+            return [part]
+        return [x for x in _walk(part) if x.tag in MARKED and x.parent.article is part.parent.article
+                and _is_text(x, x.parent, sizes)]
+
+    node = kept = best.article or best  # the page itself may say where the article begins and ends
+    while node.parent is not None:
+        above = node.parent
+        kept = Node(above.tag, parts=[y for x in above.parts for y in ([kept] if x is node else beside(x, above))])
+        node = above
+    return kept
 
 
 def _blocks(top: Node) -> Iterator[str]:
@@ -212,7 +224,7 @@ def main_text(html: str | None) -> str:
     page = _Page()
     page.feed(html or "")
     page.close()
-    return "\n".join(text for node in _best(page.root) for text in _blocks(node))
+    return "\n".join(_blocks(_best(page.root)))
 
 
 def extract_text(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:
