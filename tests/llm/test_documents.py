@@ -1,6 +1,7 @@
 """Operators that judge or change one document at a time."""
 
 import hashlib
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,6 +53,32 @@ def test_main_text(html, text):
     assert html_text.main_text(html) == text
 
 
+LONG = "Long text, with commas, that goes on and on. " * 10
+
+
+@pytest.mark.parametrize("html, first, last", [
+    (f"<div><div><p>Lead.</p></div><div><div><p>{LONG}</p><p>{LONG}</p></div></div></div>", "Lead.", LONG.strip()),
+    (f"<body><h1>Title</h1><div><div><p>{LONG}</p></div></div>", "Title", LONG.strip()),
+    (f"<div><div><div><p>{LONG}</p></div></div><div><div><p>Second column.</p></div></div></div>", LONG.strip(), "Second column."),
+    (f"<div><div><article><p>One.</p></article></div><div><article><p>{LONG}</p></article></div></div>", "One.", LONG.strip()),
+    (f"<nav>Menu</nav><h1>Title</h1><div><ul><li><a href=x>Other page</a></ul></div><main><p>{LONG}</p></main><footer>End</footer>",
+     "Title", LONG.strip()),
+])
+def test_article_text_in_several_branches(html, first, last):
+    lines = html_text.main_text(html).split("\n")
+    assert (lines[0], lines[-1]) == (first, last) and "Menu" not in lines and "Other page" not in lines
+
+
+@pytest.mark.parametrize("html", ["<div>{0}</span></p>{1}x", "<i><div><b>{0}</i>{1}x"])
+def test_deep_nesting_takes_linear_time(html):
+    opening, closing = html.split("{0}")
+    end, rest = closing.split("{1}")
+    n = 20_000
+    start = time.perf_counter()
+    assert html_text.main_text(opening * n + end * n + rest) == "x"
+    assert time.perf_counter() - start < 10  # minutes if every end tag looked through all open elements
+
+
 def test_extract_text_replaces_and_keeps_columns(spark):
     pages = rows(spark, ["<p>a</p>", None]).withColumnRenamed("text", "html").withColumn("text", F.lit("old"))
     assert [(r.text, r.extra) for r in html_text.extract_text(pages).orderBy("doc_id").collect()] == [("a", "kept"), ("", "kept")]
@@ -85,6 +112,25 @@ def test_licenses_with_changes(spark):
     assert got[2] == got[3] == got[4] == []
 
 
+@pytest.mark.parametrize("text, license", [
+    ("Licensed under CC BY-SA 4.0.", None), ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+    ("Released under the Apache License.", None), ("Released under the BSD License.", "BSD"),
+    ("This work is licensed under the GNU General Public License, version 1.", None),
+    ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+    ("Released under the Unheard-of License.", None)])
+def test_words_that_name_a_license_must_match(text, license):
+    found = licenses.scan_text(text, licenses.build_index(licenses.known_licenses()), licenses.COVERAGE)
+    assert [m["license"] for m in found] == ([license] if license else [])
+
+
+def test_many_notices_in_one_text():
+    index = licenses.build_index(licenses.known_licenses())
+    start = time.perf_counter()
+    found = licenses.scan_text("Released under the MIT License. And so on. " * 10_000, index, licenses.COVERAGE)
+    assert len(found) == 10_000 and {m["license"] for m in found} == {"MIT"}
+    assert time.perf_counter() - start < 30  # comparing all pairs of matches would take minutes
+
+
 def test_reserved_rights_and_full_license_texts(spark):
     known = licenses.known_licenses()
     gpl, bsd = known["GPL-3.0-text"].split(), known["BSD-3-Clause-text"].replace("the copyright holder", "Example Inc.")

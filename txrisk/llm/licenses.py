@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -56,6 +57,11 @@ TEMPLATES = {
         ("LGPL", "2.0", "Library General Public License"), ("LGPL", "2.1", "Lesser General Public License"),
         ("LGPL", "3.0", "Lesser General Public License"), ("AGPL", "3.0", "Affero General Public License"))
 }
+#: Words that tell one license from another. A notice only matches if the text has the same ones in the same order.
+NAMING = frozenset(("apache gnu lesser library affero mit bsd isc zlib cc nc nd sa creative commons sharealike noderivatives "
+                    "noncommercial mozilla boost eclipse educational 0 1 2 3 4 5 6 7 8 9").split())
+#: Longer templates are full texts, which also name other licenses, years and sections.
+NOTICE_WORDS = 100
 #: Templates of more words are found by ``LONG_GRAM`` words in a row and aligned as a whole.
 LONG_WORDS = 45
 LONG_GRAM = 4
@@ -88,6 +94,7 @@ class Index:
 class Templates:
     words: dict[str, tuple[int, ...]]
     numbers: dict[bytes, int]
+    naming: frozenset[int]
     short: Index
     long: Index
 
@@ -102,7 +109,8 @@ def known_licenses() -> dict[str, str]:
 def build_index(templates: Mapping[str, str]) -> Templates:
     """Number the templates' words and list the word sequences that lead to them: winnowed ones
     of short templates, and of long ones all that stand in them only once."""
-    numbers: dict[bytes, int] = {}
+    numbers = {w.encode(): i for i, w in enumerate(sorted(NAMING), 1)}
+    naming = frozenset(numbers.values())
     words = {name: tuple(numbers.setdefault(w, len(numbers) + 1) for w in plain_words(text))
              for name, text in templates.items()}
     short, long = defaultdict(list), defaultdict(list)
@@ -115,7 +123,7 @@ def build_index(templates: Mapping[str, str]) -> Templates:
                                              return_counts=True)
             for value, at in zip(values[count == 1].tolist(), first[count == 1].tolist()):
                 long[value].append((name, at))
-    return Templates(words, numbers, *(
+    return Templates(words, numbers, naming, *(
         Index(size, {k: tuple(v) for k, v in places.items()}, np.array(sorted(places), np.int64))
         for size, places in ((GRAM_WORDS, short), (LONG_GRAM, long))))
 
@@ -144,7 +152,8 @@ def winnow(hashes: np.ndarray, window: int) -> list[tuple[int, int]]:
 
 def align(template: tuple[int, ...], words: np.ndarray, shift: int, band: int) -> tuple[int, int, int]:
     """Longest common subsequence of a template and the text ``shift`` words on, with gaps that
-    stay within ``band``: matched words, and the first and last (exclusive) matched text word."""
+    stay within ``band``: matched words, and the first and last (exclusive) matched text word. Of equals, the one
+    nearest to ``shift`` counts, so that each of several notices in a row is found."""
     none = (0, -1, -1)
     before: dict[int, tuple[int, int, int]] = {}
     for i, word in enumerate(template):
@@ -153,11 +162,11 @@ def align(template: tuple[int, ...], words: np.ndarray, shift: int, band: int) -
             best = max(before.get(j, none), now.get(j - 1, none), key=lambda x: x[0])
             if words[j] == word:
                 count, first, _ = before.get(j - 1, none)
-                if count + 1 > best[0]:
+                if count + 1 >= best[0]:
                     best = (count + 1, j if first < 0 else first, j + 1)
             now[j] = best
         before = now
-    return max(before.values(), key=lambda x: x[0], default=none)
+    return max(before.values(), key=lambda x: (x[0], -abs(x[2] - shift - len(template))), default=none)
 
 
 def common_words(template: Sequence[int], words: Sequence[int]) -> np.ndarray:
@@ -193,6 +202,12 @@ def _may_match(template: tuple[int, ...], words: list[int], least: float) -> boo
     return sum(w in own for w in template) >= least
 
 
+def _names_same(template: tuple[int, ...], words: np.ndarray, naming: frozenset[int]) -> bool:
+    """Whether a matched stretch of text names the same license as the template, if that is a notice that names one."""
+    named = [w for w in template if w in naming] if len(template) <= NOTICE_WORDS else []
+    return not named or named == [w for w in words.tolist() if w in naming]
+
+
 def scan_text(text: str | None, templates: Templates, coverage: float) -> list[dict]:
     """All licenses found in one text, in text order."""
     own = plain_words(text)
@@ -221,7 +236,7 @@ def scan_text(text: str | None, templates: Templates, coverage: float) -> list[d
                 first, last = first + begin, last + begin
             else:
                 count, first, last = align(template, words, shift, slack)
-            if count >= least:
+            if count >= least and _names_same(template, words[first:last], templates.naming):
                 found[name, first, last] = max(found.get((name, first, last), 0.0), count / len(template))
     begin, stop = word_bounds(text) if found else ((), ())
     return [{"license": name, "coverage": share, "start": int(begin[first]), "end": int(stop[last - 1])}
@@ -231,8 +246,12 @@ def scan_text(text: str | None, templates: Templates, coverage: float) -> list[d
 def _apart(found: dict[tuple[str, int, int], float]) -> list:
     """Of matches of one template that overlap, the best one; the shortest of equals."""
     kept: list = []
+    spans: dict[str, list[tuple[int, int]]] = defaultdict(list)
     for key, share in sorted(found.items(), key=lambda x: (-x[1], x[0][2] - x[0][1], x[0])):
-        if all(key[0] != other[0] or key[2] <= other[1] or other[2] <= key[1] for other, _ in kept):
+        name, first, last = key
+        at = bisect(spans[name], (first, last))
+        if all(last <= start or stop <= first for start, stop in spans[name][max(at - 1, 0):at + 1]):
+            spans[name].insert(at, (first, last))
             kept.append((key, share))
     return sorted(kept, key=lambda x: (x[0][1], x[0][0]))
 
@@ -246,10 +265,15 @@ def _nearest(found: list, templates: Templates) -> list:
         return size + last - first - 2 * round(share * size), first - last, name
 
     kept: list = []
+    near: dict[tuple[int, int], list[tuple[int, int]]] = defaultdict(list)  # by magnitude of length and place
     for match in sorted(found, key=differing):
         _, first, last = match[0]
-        if all(2 * (min(last, stop) - max(first, start)) <= max(last - first, stop - start)
-               for (_, start, stop), _ in kept):
+        size = (last - first).bit_length()
+        others = (x for other in (size - 1, size, size + 1)  # matches of the same words are at most twice as long
+                  for place in range(first - (1 << size) >> other, (first + (1 << size) >> other) + 1)
+                  for x in near.get((other, place), ()))
+        if all(2 * (min(last, stop) - max(first, start)) <= max(last - first, stop - start) for start, stop in others):
+            near[size, first >> size].append((first, last))
             kept.append(match)
     return sorted(kept, key=lambda x: (x[0][1], x[0][0]))
 
@@ -259,7 +283,8 @@ def scan_licenses(docs: DataFrame, text: str = "text", licenses: str = "licenses
     """Add the column ``licenses``: which license notices and full license texts stand in each whole text.
 
     Each match has the template's name, the share of its words found in order (``coverage`` at
-    least) and the character range in the text. Case, punctuation and a few inserted, changed
+    Case, punctuation and a few inserted, changed
+    or missing words don't matter, except for the words by which a notice names its license and version. in the text. Case, punctuation and a few inserted, changed
     or missing words don't matter. A template may match several times, overlapping matches of
     one template count once, and a notice inside a full text matches beside it. Of templates that
     match the same words, the nearest counts. NULL and empty texts have an empty array. An input
