@@ -4,7 +4,9 @@ import datetime as dt
 import json
 import os
 
-from txrisk.plans import feeds, layers
+from pyspark.sql.types import StructType
+
+from txrisk.plans import feeds, layers, scores
 from txrisk.schema import TXN_COLUMNS, TXN_SCHEMA
 from txrisk.session import run_dir
 from txrisk.sources import csv_feed
@@ -13,14 +15,18 @@ from txrisk.streaming.feed import FEED_SCHEMA
 NOON = dt.datetime(2024, 1, 3, 12, tzinfo=dt.timezone.utc)
 
 
+def _write_drops(spark, folder, records):
+    rows = [(*map(record.get, TXN_COLUMNS), "drop", received) for record, received in records]
+    schema = StructType(list(TXN_SCHEMA.fields)).add("source_file", "string").add("received_at", "timestamp")
+    spark.createDataFrame(rows, schema).write.parquet(os.path.join(folder, "txn_batches.parquet"))
+
+
 def test_quality_summary_counts_latest_records(spark):
     folder = run_dir(spark, "reports_test")
     # Made-up drops: b's correction makes its amount valid, c and d stay invalid, the copy of a counts once.
     sent = [("a", 5.0, 0), ("a", 5.0, 0), ("b", -1.0, 0), ("b", 1.0, 1), ("c", 0.0, 0), ("d", None, 0)]
-    rows = [tuple({"transaction_id": t, "amount": amount, "timestamp": NOON}.get(c) for c in TXN_COLUMNS)
-            + ("drop", NOON + dt.timedelta(hours=hours)) for t, amount, hours in sent]
-    schema = TXN_SCHEMA.__class__(list(TXN_SCHEMA.fields)).add("source_file", "string").add("received_at", "timestamp")
-    spark.createDataFrame(rows, schema).write.parquet(os.path.join(folder, "txn_batches.parquet"))
+    _write_drops(spark, folder, [({"transaction_id": t, "amount": amount, "timestamp": NOON}, NOON + dt.timedelta(hours=hours))
+                                 for t, amount, hours in sent])
     got = {r["quality_flag"]: r["row_count"] for r in layers.quality_summary_query(spark, folder).collect()}
     assert got == {"OK": 2, "INVALID_AMOUNT": 2}
 
@@ -53,3 +59,29 @@ def test_country_and_currency_must_be_a_listed_pair(spark):
                           ).write.parquet(os.path.join(folder, "country_currency.parquet"))
     got = sorted(tuple(r) for r in feeds.check_country_currency_query(spark, folder).collect())
     assert got == [(1, "t1", "FR", "USD"), (2, "t2", "FR", "eur"), (6, "t6", "XX", "EUR")]
+
+
+def test_savings_use_latest_labels_and_usable_amounts(spark):
+    folder = run_dir(spark, "reports_test")
+    # Made-up payments: b turns out to be fraud later, e has no label, f no usable amount.
+    sent = [("a", 10.0, 1, 0), ("b", 20.0, 0, 0), ("b", 25.0, 1, 1), ("c", 40.0, 0, 0), ("d", 80.0, 0, 0), ("e", 7.0, None, 0),
+            ("f", float("nan"), 1, 0), ("g", -3.0, 1, 0)]
+    _write_drops(spark, folder, [({"transaction_id": t, "amount": x, "is_fraud": label, "timestamp": NOON},
+                                  NOON + dt.timedelta(hours=h)) for t, x, label, h in sent])
+    given = [("a", 0.9), ("b", 0.5), ("c", 0.51), ("d", float("nan")), ("e", 0.9), ("f", 0.9), ("g", 0.1), ("lost", 0.9)]
+    spark.createDataFrame([("v1", t, 0, s, NOON) for t, s in given] + [("v2", "e", 0, 0.9, NOON)],
+                          "model_version string, transaction_id string, is_fraud int, score double, scored_at timestamp"
+                          ).write.parquet(os.path.join(folder, "scored_txn.parquet"))
+    got = [tuple(r) for r in scores.fraud_savings_query(spark, folder).collect()]
+    assert got == [("v1", 6, 2, 2, 1, 10.0, 25.0, 40.0)]
+
+
+def test_label_delay_counts_from_the_first_fraud_label(spark):
+    folder = run_dir(spark, "reports_test")
+    # Made-up records of payments at noon on Wednesday: (transaction, label, hours until received).
+    sent = [("a", 1, 2), ("b", 0, 2), ("b", 1, 48), ("b", 1, 90), ("c", 1, -5), ("d", 1, 2), ("d", 0, 30), (None, 1, 2), ("e", 1, 47)]
+    _write_drops(spark, folder, [({"transaction_id": t, "is_fraud": label, "timestamp": NOON, "amount": 1.0},
+                                  NOON + dt.timedelta(hours=h)) for t, label, h in sent])
+    monday = dt.date(2024, 1, 1)
+    got = sorted(tuple(r) for r in scores.fraud_label_delay_query(spark, folder).collect())
+    assert got == [(monday, 0, 2, 2, 0.5), (monday, 1, 1, 3, 0.75), (monday, 2, 1, 4, 1.0)]
