@@ -135,3 +135,50 @@ def threshold_sweep(scored: DataFrame, thresholds=SWEEP, groups=("model_version"
                  safe_ratio(F.col(f"_t{i}"), F.col(f"_f{i}")).alias("precision"),
                  safe_ratio(F.col(f"_t{i}"), F.col("_pos")).alias("recall"))
         for i, t in enumerate(thresholds)])))
+
+
+def _by_score(scored: DataFrame, groups: Sequence[str], label: str, score: str) -> DataFrame:
+    """Frauds (``pos``) and legitimate rows (``neg``) of each distinct score, with running totals and group sizes."""
+    rows = labelled(scored, label).where(F.col(score).isNotNull() & ~F.isnan(score))
+    counts = rows.groupBy(*groups, score).agg(
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
+    return ranks.running_totals(counts, groups, score, ["pos", "neg"])
+
+
+def calibration(scored: DataFrame, groups: Sequence[str] = ("model_version",), label="is_fraud", score="score") -> DataFrame:
+    """Mean score and observed fraud rate of each score decile. Equal scores always share a decile."""
+    rows = F.col("pos") + F.col("neg")
+    lower = F.col("cum_pos") + F.col("cum_neg") - rows
+    decile = F.call_function("div", 10 * lower, F.col("all_pos") + F.col("all_neg")) + 1
+    return _by_score(scored, groups, label, score).groupBy(*groups, decile.cast("int").alias("decile")).agg(
+        F.sum(rows).alias("rows"), F.sum("pos").alias("frauds"), F.min(score).alias("min_score"),
+        F.max(score).alias("max_score"), (F.sum(F.col(score) * rows) / F.sum(rows)).alias("mean_score"),
+        (F.sum("pos") / F.sum(rows)).alias("fraud_rate"))
+
+
+def compare_auc(scored: DataFrame, version: str = "model_version", label="is_fraud", score="score") -> DataFrame:
+    """Difference in ROC AUC of each pair of versions with its 95% interval; ``better`` is set if zero lies outside.
+
+    A row's placement is the share of rows of the other class that it is ranked rightly against. The variance of an AUC
+    follows from those of the placements, so no pair of rows is formed."""
+    right = {"pos": (F.col("cum_neg") - F.col("neg") / 2) / F.col("all_neg"),
+             "neg": (F.col("all_pos") - F.col("cum_pos") + F.col("pos") / 2) / F.col("all_pos")}
+    sums = [F.sum(F.when(F.col(f"all_{'neg' if c == 'pos' else 'pos'}") > 0, F.col(c) * x ** k)).alias(f"{c}_{k}")
+            for c, x in right.items() for k in (1, 2)]
+    found = _by_score(scored, [version], label, score).groupBy(version).agg(
+        F.sum("pos").alias("pos"), F.sum("neg").alias("neg"), *sums)
+
+    def variance(c: str):  # of the mean placement; NULL with fewer than two rows
+        spread = F.greatest(F.col(f"{c}_2") - F.col(f"{c}_1") ** 2 / F.col(c), F.lit(0.0))
+        return F.when(F.col(c) > 1, spread / (F.col(c) - 1) / F.col(c))
+
+    auc = F.when((F.col("pos") > 0) & (F.col("neg") > 0), F.col("pos_1") / F.col("pos"))
+    each = found.select(version, auc.alias("auc"), (variance("pos") + variance("neg")).alias("variance"))
+    a, b = (each.select(*(F.col(c).alias(f"{n}_{x}") for c, n in ((version, "version"), ("auc", "auc"), ("variance", "variance"))))
+            for x in "ab")
+    error = F.sqrt(F.col("variance_a") + F.col("variance_b"))
+    return a.join(b, F.col("version_a") < F.col("version_b")).select(
+        "version_a", "version_b", "auc_a", "auc_b", (F.col("auc_b") - F.col("auc_a")).alias("difference"),
+        error.alias("std_error")).withColumns({
+            "low": F.col("difference") - 1.96 * F.col("std_error"), "high": F.col("difference") + 1.96 * F.col("std_error")}).withColumn(
+        "better", F.when(F.col("low") > 0, F.col("version_b")).when(F.col("high") < 0, F.col("version_a")))

@@ -57,6 +57,16 @@ def score_drift_query(spark: SparkSession, folder: str) -> DataFrame:
                  F.count_if(F.col("is_fraud") == 1).alias("fraud_labelled")))
 
 
+def model_calibration_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted against observed fraud per score decile of each model version."""
+    return metrics.calibration(_scores(spark, folder))
+
+
+def ab_test_models_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether one model version ranks frauds better than another, or the difference may be chance."""
+    return metrics.compare_auc(_scores(spark, folder))
+
+
 def fraud_savings_query(spark: SparkSession, folder: str) -> DataFrame:
     """Each model version's decisions in payments and money: fraud stopped, fraud missed and good payments blocked.
 
