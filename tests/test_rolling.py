@@ -88,6 +88,17 @@ def test_trailing_stats_match_plain_windows(spark, random_rows):
                 assert x == y, (ra["transaction_id"], c)
 
 
+def test_only_large_keys_are_dealt_out(spark, random_rows):
+    args = (random_rows, "user_id", "unix_timestamp", "amount", "transaction_id", WINDOWS)
+    mixed = rolling.trailing_stats(*args, "by_size", prev_col="prev", plain_rows=200)
+    plain = rolling.trailing_stats(*args, "native", prev_col="prev")
+    counts = [sorted(df.select("transaction_id", "prev", *[f"w{w}.rows" for w in WINDOWS]).collect(), key=str)
+              for df in (mixed, plain)]
+    assert counts[0] == counts[1] and len(counts[0]) == 1500
+    small = rolling.trailing_stats(*args, "by_size", plain_rows=10**6)  # a probe per window would be exploded
+    assert small.where("w3600.rows > 0").count() == 1500
+
+
 def test_neighbours_and_counts_match_plain_windows(spark, random_rows):
     a = rolling.neighbour_seconds(random_rows, ["user_id"], "unix_timestamp", "transaction_id", "p", "n", "bucketed")
     b = rolling.neighbour_seconds(random_rows, ["user_id"], "unix_timestamp", "transaction_id", "p", "n", "native")

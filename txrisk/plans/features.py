@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from txrisk.functions import calendar, rules
 from txrisk.operators import features, rolling
 from txrisk.operators.dedup import dedup_latest_transactions
-from txrisk.session import table
+from txrisk.session import stored, table
 
 LOOKBACKS = (3600, 86400, 604800, 2592000)
 
@@ -27,11 +27,11 @@ def _with_seconds(df: DataFrame) -> DataFrame:
     return df.withColumn("unix_timestamp", calendar.epoch_seconds(F.col("timestamp")))
 
 
-def rolling_windows_query(spark: SparkSession, folder: str, method: str = "bucketed") -> DataFrame:
+def rolling_windows_query(spark: SparkSession, folder: str, method: str = "by_size") -> DataFrame:
     """Per transaction: the user's count and amount statistics over the
     trailing 24 hours, 7 days and 30 days."""
-    df = _with_seconds(latest_transactions(spark, folder)).select(
-        "transaction_id", "user_id", "unix_timestamp", "amount")
+    df = stored(_with_seconds(latest_transactions(spark, folder)).select(
+        "transaction_id", "user_id", "unix_timestamp", "amount"), "latest")
     out = rolling.trailing_stats(df, "user_id", "unix_timestamp", "amount", "transaction_id",
                                  [features.DAY, features.WEEK, features.MONTH], method, keep=True)
     d, w, m = (rolling.finish_stats(F.col(f"w{x}")) for x in (features.DAY, features.WEEK, features.MONTH))
@@ -51,11 +51,11 @@ def time_since_last_query(spark: SparkSession, folder: str, method: str = "bucke
                       "time_since_last_tx", "velocity_score")
 
 
-def amount_anomalies_query(spark: SparkSession, folder: str, method: str = "bucketed") -> DataFrame:
+def amount_anomalies_query(spark: SparkSession, folder: str, method: str = "by_size") -> DataFrame:
     """Transactions above three times their user's 7-day mean amount, with the
     gap to the user's previous transaction (taken over all of the user's rows)."""
-    df = _with_seconds(latest_transactions(spark, folder)).select(
-        "transaction_id", "user_id", "timestamp", "unix_timestamp", "amount")
+    df = stored(_with_seconds(latest_transactions(spark, folder)).select(
+        "transaction_id", "user_id", "timestamp", "unix_timestamp", "amount"), "latest")
     out = rolling.trailing_stats(df, "user_id", "unix_timestamp", "amount", "transaction_id",
                                  [features.WEEK], method, keep=True, prev_col="prev_tx_timestamp")
     week = rolling.finish_stats(F.col(f"w{features.WEEK}"))
@@ -69,11 +69,11 @@ def amount_anomalies_query(spark: SparkSession, folder: str, method: str = "buck
                       "amount_deviation_ratio", "time_since_last_tx", "velocity_score")
 
 
-def lookback_windows_query(spark: SparkSession, folder: str, method: str = "bucketed") -> DataFrame:
+def lookback_windows_query(spark: SparkSession, folder: str, method: str = "by_size") -> DataFrame:
     """Per transaction and lookback (1 h, 24 h, 7 d, 30 d): the user's row count
     and mean amount."""
-    df = _with_seconds(latest_transactions(spark, folder)).select(
-        "transaction_id", "user_id", "unix_timestamp", "amount")
+    df = stored(_with_seconds(latest_transactions(spark, folder)).select(
+        "transaction_id", "user_id", "unix_timestamp", "amount"), "latest")
     stats = rolling.trailing_stats(df, "user_id", "unix_timestamp", "amount", "transaction_id",
                                    LOOKBACKS, method)
     flat = stats.select("transaction_id", *[
