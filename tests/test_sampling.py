@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from txrisk.operators import neighbours, ranks, sampling
+from txrisk.operators import neighbours, prep, ranks, sampling
 
 
 def test_interpolated_quantiles_match_numpy(spark):
@@ -34,6 +34,27 @@ def test_split_sizes_and_determinism(spark):
     assert sorted(a.collect()) == sorted(b.collect())
 
 
+def test_split_of_repeated_keys_keeps_its_sizes(spark):
+    df = spark.createDataFrame([("same" if i % 2 else None, 0) for i in range(100)], "transaction_id string, is_fraud int")
+    split = sampling.stratified_split(df)
+    assert {r["split"]: r["count"] for r in split.groupBy("split").count().collect()} == {
+        "test": 15, "validation": 15, "train": 70}
+
+
+def test_split_leaves_rows_where_they_are(spark):
+    df = spark.range(1000).selectExpr("cast(id as string) transaction_id", "cast(id % 7 = 0 as int) is_fraud", "'x' as wide")
+    before, split = df.rdd.getNumPartitions(), sampling.stratified_split(df)
+    moved = split.where("split = 'test'").selectExpr("wide", "spark_partition_id() p")
+    assert moved.select("p").distinct().count() == before
+
+
+def test_dense_features_fill_runs_of_zeros(spark):
+    rows = [({0: 2.0, 3: 1.0, 6: 0.5},), ({7: 1.0, 2: 4.0},), ({},), ({1: 5.0},)]
+    df = spark.createDataFrame(rows, "f map<int,double>")
+    assert [r[0] for r in df.select(prep.dense_features(F.col("f"), 8, 2)).collect()] == [
+        [m.get(i, 0.0) for i in range(8)] for m, in rows]
+
+
 def _points(n=200, seed=2):
     rng = np.random.default_rng(seed)
     rows = []
