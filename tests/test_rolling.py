@@ -95,7 +95,7 @@ def test_only_large_keys_are_dealt_out(spark, random_rows):
     counts = [sorted(df.select("transaction_id", "prev", *[f"w{w}.rows" for w in WINDOWS]).collect(), key=str)
               for df in (mixed, plain)]
     assert counts[0] == counts[1] and len(counts[0]) == 1500
-    small = rolling.trailing_stats(*args, "by_size", plain_rows=10**6)  # a probe per window would be exploded
+    small = rolling.trailing_stats(*args, "by_size", plain_rows=10**6)
     assert small.where("w3600.rows > 0").count() == 1500
 
 
