@@ -147,3 +147,15 @@ def test_gold_features_bucketed_match_plain_windows(spark, odd):
                 assert x == pytest.approx(y, rel=1e-9, abs=1e-9, nan_ok=True), (ra[0], c)
             else:
                 assert x == y, (ra[0], c)
+
+
+def test_larger_tables_get_more_tasks_for_their_windows(spark, monkeypatch):
+    monkeypatch.setattr(rolling, "TASK_ROWS", 10)
+    cores = spark.sparkContext.defaultParallelism
+    rows = [(f"t{i}", f"u{i % 50}" if i % 3 else "hot", BASE + i * 7200, float(i % 7)) for i in range(20 * cores + 60)]
+    df = spark.createDataFrame(rows, "transaction_id string, user_id string, unix_timestamp long, amount double")
+    args = ("user_id", "unix_timestamp", "amount", "transaction_id", [86400, 604800])
+    found = rolling.trailing_stats(df, *args, plain_rows=30)
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+    flat = lambda out: {r[0]: tuple((w["rows"], w["n"], round(w["mean"], 9), w["mx"]) for w in r[1:]) for r in out.collect()}
+    assert flat(found) == flat(rolling.trailing_stats(df, *args, method="native"))
