@@ -69,5 +69,20 @@ def test_upsert_empties_a_replaced_partition(spark, odd):
         assert sorted(map(tuple, stored)) == sorted((r.transaction_id, 1.0) for r in bronze.collect())
 
 
+def test_upsert_reads_its_batch_once(spark, odd):
+    bronze = layers.bronze_rows(spark, odd).where("transaction_id is not null").limit(50).localCheckpoint()
+    path = os.path.join(run_dir(spark, "upsert_test"), "silver")
+    cleanse.cleanse(bronze, dt.datetime(2024, 4, 1)).write.partitionBy("processing_date").parquet(path)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    layers.upsert_silver(spark, path, bronze.mapInArrow(counted, bronze.schema), dt.datetime(2024, 7, 1))
+    assert read.value == 50
+
+
 def _plain(row):
     return tuple("nan" if isinstance(v, float) and v != v else v for v in row)
